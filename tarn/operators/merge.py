@@ -122,7 +122,12 @@ def merge(
         F.count_if(F.col("__action") == "insert").alias("inserted"),
         F.count_if(F.col("__action") == "update").alias("updated"),
     ).drop("__action")
-    m = target.commit_changes(touched, out, "merge", None)
-    inserted, updated = int(obs.get["inserted"]), int(obs.get["updated"])
-    m.affected_rows = inserted + updated
-    return MergeResult(inserted, updated, m)
+    m = target.commit_changes(
+        touched,
+        out,
+        "merge",
+        affected_rows=lambda: int(obs.get["inserted"]) + int(obs.get["updated"]),
+        inserted=lambda: int(obs.get["inserted"]),
+        updated=lambda: int(obs.get["updated"]),
+    )
+    return MergeResult(int(m.parameters["inserted"]), int(m.parameters["updated"]), m)

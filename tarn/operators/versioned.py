@@ -543,11 +543,15 @@ class VersionedTable:
         remove: list[DataFile],
         add: DataFrame | None,
         operation: str,
-        affected_rows: int | None = None,
+        affected_rows=None,
         txn: dict | None = None,
         **params,
     ) -> Manifest:
-        """New version = current files minus ``remove`` plus files written from ``add``."""
+        """New version = current files minus ``remove`` plus files written from ``add``.
+
+        ``affected_rows`` and parameter values may be callables, evaluated after
+        the write (for counts observed while writing).
+        """
         cur = self.manifest()
         gone = {f.path for f in remove}
         keep = [f for f in cur.files if f.path not in gone]
@@ -555,4 +559,8 @@ class VersionedTable:
         if add is not None:
             self._check_schema(add, cur.schema)
             added = self._write(add)
+        # values computed while writing (e.g. observed counts) are resolved now
+        params = {k: (v() if callable(v) else v) for k, v in params.items()}
+        if callable(affected_rows):
+            affected_rows = affected_rows()
         return self._commit(operation, keep + added, cur.schema, affected_rows or 0, params, txn)

@@ -172,8 +172,7 @@ def customers_merge_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the customer update file into the customers table."""
     root = f"{new_work_dir(spark, 'customers')}/customers"
     t = VersionedTable.create_from(read_table(spark, sf_dir, "shop_customers").select(*CUSTOMER_COLUMNS), root)
-    result = fill_missing_emails(t, read_table(spark, sf_dir, "customer_updates"))
-    t.manifest(result.version.version).parameters.update({"inserted": result.inserted, "updated": result.updated})
+    fill_missing_emails(t, read_table(spark, sf_dir, "customer_updates"))
     return t.read()
 
 

@@ -153,3 +153,32 @@ def test_incremental_ingest_reads_each_file_once_across_restarts(spark, tmp_dir)
     copied = VersionedTable(spark, f"{tmp_dir}/copied")
     assert copy_new_files(spark, landing, copied, ORDERS_SCHEMA) == 4
     assert copy_new_files(spark, landing, copied, ORDERS_SCHEMA) == 0
+
+
+def test_merge_counts_are_recorded_in_the_version(spark, tmp_dir):
+    target = spark.createDataFrame([("B1", "t", "a", "Computer Science", 1.0)], "book_id string, title string, author string, category string, price double")
+    delivery = spark.createDataFrame(
+        [("B1", "t", "a", "Computer Science", 1.0), ("B1", "t2", "a", "Computer Science", 2.0),
+         ("B2", "u", None, "Computer Science", None), ("B2", "u", None, "Computer Science", None), ("B3", "v", "b", "History", 3.0)],
+        "book_id string, title string, author string, category string, price double",
+    )
+    t = VersionedTable.create_from(target, f"{tmp_dir}/cat")
+    res = merge(t, delivery, ["book_id", "title"], insert_when=F.col("s.category") == "Computer Science")
+    assert (res.inserted, res.updated) == (3, 0)
+    assert t.manifest().parameters["inserted"] == 3
+    assert merge(t, delivery, ["book_id", "title"], insert_when=F.col("s.category") == "Computer Science").inserted == 0
+    assert t.read().count() == 4
+
+
+def test_csv_to_parquet_twice_doubles_rows(spark, tmp_dir):
+    from tarn.sources.files import append_csv, csv_to_parquet
+
+    # made-up log rows with a NULL and a padded value
+    logs = spark.createDataFrame([(1, "Error ", None), (2, "Warning", 5)], "log_id int, level string, duration_ms int")
+    append_csv(logs, f"{tmp_dir}/csv", sep=",")
+    out = f"{tmp_dir}/pq"
+    assert csv_to_parquet(spark, f"{tmp_dir}/csv/*.csv", out) == 2
+    csv_to_parquet(spark, f"{tmp_dir}/csv/*.csv", out)
+    got = spark.read.parquet(out)
+    assert got.count() == 4 and dict(got.dtypes)["log_id"] == "bigint"
+    assert sorted(r.level for r in got.collect()) == ["Error ", "Error ", "Warning", "Warning"]
