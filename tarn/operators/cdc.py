@@ -44,9 +44,13 @@ def apply_changes(
 ) -> DataFrame:
     """``APPLY CHANGES INTO ... KEYS (keys) APPLY AS DELETE WHEN ... SEQUENCE BY ...
     COLUMNS * EXCEPT (except_columns)`` as a batch query."""
-    latest = latest_per_key(changes, keys, sequence)
-    present = latest.filter(~F.coalesce(delete_when, F.lit(False)))
-    return present.drop(*except_columns)
+    # The delete flag is computed before folding, so control columns never
+    # travel through the shuffle inside the winning struct.
+    flagged = changes.withColumn("__deleted", F.coalesce(delete_when, F.lit(False)))
+    carried = [c for c in changes.columns if c not in keys and (c not in except_columns or c == sequence)]
+    latest = latest_per_key(flagged.select(*keys, *carried, "__deleted"), keys, sequence)
+    present = latest.filter(~F.col("__deleted")).drop("__deleted")
+    return present.drop(*[c for c in except_columns if c in present.columns])
 
 
 class ChangeState:

@@ -57,11 +57,14 @@ class DataFile:
     path: str  # relative to the table root
     size: int
     tag: str | None = None
+    rows: int | None = None
 
     def to_json(self) -> dict:
         d = {"path": self.path, "size": self.size}
         if self.tag is not None:
             d["tag"] = self.tag
+        if self.rows is not None:
+            d["rows"] = self.rows
         return d
 
 
@@ -76,6 +79,7 @@ class Manifest:
     files: list[DataFile]
     parameters: dict = field(default_factory=dict)
     txn: dict = field(default_factory=dict)
+    txns: dict = field(default_factory=dict)  # writer id -> last batch id, carried forward
 
     def to_json(self) -> str:
         return json.dumps(
@@ -89,6 +93,7 @@ class Manifest:
                 "files": [f.to_json() for f in self.files],
                 "parameters": self.parameters,
                 "txn": self.txn,
+                "txns": self.txns,
             }
         )
 
@@ -102,9 +107,10 @@ class Manifest:
             affected_rows=d["affected_rows"],
             rows=d["rows"],
             schema=StructType.fromJson(json.loads(d["schema"])),
-            files=[DataFile(f["path"], f["size"], f.get("tag")) for f in d["files"]],
+            files=[DataFile(f["path"], f["size"], f.get("tag"), f.get("rows")) for f in d["files"]],
             parameters=d.get("parameters", {}),
             txn=d.get("txn", {}),
+            txns=d.get("txns", {}),
         )
 
 
@@ -166,8 +172,12 @@ class VersionedTable:
         rows: int | None = None,
     ) -> Manifest:
         version = self.latest_version() + 1 if self.exists() else 0
+        txns = dict(self.manifest(version - 1).txns) if version > 0 else {}
+        if txn:
+            txns[str(txn["app"])] = int(txn["id"])
         if rows is None:
-            rows = self._count_files(files, schema)
+            known = [f.rows for f in files]
+            rows = sum(known) if all(r is not None for r in known) else self._count_files(files, schema)
         m = Manifest(
             version=version,
             timestamp_ms=int(time.time() * 1000),
@@ -178,6 +188,7 @@ class VersionedTable:
             files=files,
             parameters=parameters or {},
             txn=txn or {},
+            txns=txns,
         )
         # create-if-absent: a concurrent commit of the same version fails here
         storage.write_text(self.spark, self._log_path(version), m.to_json(), overwrite=False)
@@ -265,6 +276,18 @@ class VersionedTable:
                 seg = [p for p in rel.split("/") if p.startswith(partition_col + "=")]
                 tag = seg[0].split("=", 1)[1] if seg else None
             files.append(DataFile(rel, info.size, tag))
+        if files:
+            # rows per new file: a metadata-only pass over just the files written
+            counts = (
+                self.spark.read.schema(StructType([])).parquet(*[self._abs(f) for f in files])
+                .groupBy(F.col("_metadata.file_path").alias("p"))
+                .count()
+                .collect()
+            )
+            by_path = {storage.qualify(self.spark, r["p"]): int(r["count"]) for r in counts}
+            qroot = storage.qualify(self.spark, self.root)
+            for f in files:
+                f.rows = by_path.get(f"{qroot}/{f.path}", 0)
         return files
 
     def _check_schema(self, df: DataFrame, schema: StructType) -> None:
@@ -405,12 +428,10 @@ class VersionedTable:
         return self._commit("restore", list(old.files), old.schema, old.rows, {"version": version}, rows=old.rows)
 
     def last_txn(self, app_id: str) -> int:
-        """Highest batch id committed by ``app_id`` (-1 if none)."""
-        for v in reversed(self.versions()):
-            t = self.manifest(v).txn
-            if t.get("app") == app_id:
-                return int(t["id"])
-        return -1
+        """Highest batch id committed by ``app_id`` (-1 if none); read from the latest manifest."""
+        if not self.exists():
+            return -1
+        return int(self.manifest().txns.get(app_id, -1))
 
     # ---------------------------------------------------------------- layout
 
