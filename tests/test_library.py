@@ -182,3 +182,32 @@ def test_csv_to_parquet_twice_doubles_rows(spark, tmp_dir):
     got = spark.read.parquet(out)
     assert got.count() == 4 and dict(got.dtypes)["log_id"] == "bigint"
     assert sorted(r.level for r in got.collect()) == ["Error ", "Error ", "Warning", "Warning"]
+
+
+def test_silver_stream_equals_batch_across_restarts(spark, tmp_dir):
+    from tarn.streaming.medallion import enrich_silver, refresh_silver
+
+    # made-up customers: one truncated profile, one without names
+    customers = spark.createDataFrame(
+        [("C1", '{"first_name": "Ana", "last_name": "Ruiz"}'), ("C2", '{"first_name": "Bo'), ("C3", '{"gender": "x"}')],
+        "customer_id string, profile string",
+    )
+    orders = [
+        ("1", 86399, "C1", 2, [("B01", 2, 10)], "01.json"),
+        ("1", 86399, "C1", 2, [("B01", 2, 10)], "01.json"),
+        ("2", 86400, "C2", 1, [("B02", 1, 3)], "01.json"),
+        ("3", None, "C3", 1, [], "02.json"),
+        ("4", 5, "C9", 1, None, "02.json"),
+        ("5", 7, None, 3, None, "02.json"),
+        ("6", 9, "C1", 0, [], "02.json"),
+        ("7", 9, "C1", None, [], "02.json"),
+    ]
+    df = spark.createDataFrame(orders, ORDERS_SCHEMA)
+    src, silver, ckpt = f"{tmp_dir}/bronze", f"{tmp_dir}/silver", f"{tmp_dir}/ckpt"
+    for f in ["01.json", "02.json"]:
+        df.filter(F.col("landed_file") == f).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(ORDERS_SCHEMA).parquet(src)
+        refresh_silver(spark, stream, customers, silver, ckpt)
+    want = sorted(map(repr, enrich_silver(df, customers).collect()))
+    assert sorted(map(repr, spark.read.parquet(silver).collect())) == want
+    assert len(want) == 4
