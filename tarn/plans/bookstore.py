@@ -334,3 +334,44 @@ SELECT customer_id, email,
             ELSE 'Unknow extenstion for domain: ' || str_split(email, '@')[2] END AS domain_category
 FROM shop_customers
 """
+
+
+# Email rules for the customers table; each must hold for every present email.
+EMAIL_RULES = [
+    ("email_present", "email IS NOT NULL"),
+    ("email_has_at", "email IS NULL OR email LIKE '%@%'"),
+    ("email_trimmed", "email IS NULL OR email = trim(email)"),
+    ("email_lower_case", "email IS NULL OR email = lower(email)"),
+    ("email_known_domain", "email IS NULL OR lower(trim(email)) RLIKE '\\\\.(com|org|edu|net|io)$'"),
+]
+
+
+def email_quality(customers: DataFrame) -> DataFrame:
+    """Passed and failed customers per email rule, all rules counted in one pass."""
+    from tarn.operators.quality import Expectation, count_violations
+
+    rules = [Expectation(name, pred, "warn") for name, pred in EMAIL_RULES]
+    counts = count_violations(customers, rules)
+    total = counts["__rows"]
+    return customers.sparkSession.createDataFrame(
+        [(r.name, total - counts[r.name], counts[r.name]) for r in rules],
+        "rule string, passed_records bigint, failed_records bigint",
+    )
+
+
+def customer_email_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many customer emails pass and fail each email rule."""
+    return email_quality(read_table(spark, sf_dir, "shop_customers"))
+
+
+CUSTOMER_EMAIL_QUALITY_SQL = """
+SELECT rule, count(*) FILTER (WHERE ok) AS passed_records, count(*) FILTER (WHERE NOT ok) AS failed_records
+FROM (
+  SELECT 'email_present' AS rule, coalesce(email IS NOT NULL, false) AS ok FROM shop_customers
+  UNION ALL SELECT 'email_has_at', coalesce(email IS NULL OR email LIKE '%@%', false) FROM shop_customers
+  UNION ALL SELECT 'email_trimmed', coalesce(email IS NULL OR email = trim(email), false) FROM shop_customers
+  UNION ALL SELECT 'email_lower_case', coalesce(email IS NULL OR email = lower(email), false) FROM shop_customers
+  UNION ALL SELECT 'email_known_domain',
+         coalesce(email IS NULL OR regexp_matches(lower(trim(email)), '\\.(com|org|edu|net|io)$'), false) FROM shop_customers
+) GROUP BY rule
+"""

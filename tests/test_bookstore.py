@@ -17,6 +17,7 @@ CASES = [
     ("customer_profile_flatten", q.customer_profile_flatten, q.CUSTOMER_PROFILE_FLATTEN_SQL),
     ("customer_email_url", q.customer_email_url, q.CUSTOMER_EMAIL_URL_SQL),
     ("customer_site_type", q.customer_site_type, q.CUSTOMER_SITE_TYPE_SQL),
+    ("customer_email_quality", q.customer_email_quality, q.CUSTOMER_EMAIL_QUALITY_SQL),
 ]
 
 
