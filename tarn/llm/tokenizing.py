@@ -29,10 +29,10 @@ from tarn.session import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-#: Words with their pieces that a task remembers between batches.
-MEMORY = 500_000
-#: Characters of new words that are indexed at once.
-INDEX_CHARS = 1_000_000
+#: Words with their pieces, and pairs of pieces, that a worker remembers; a word takes about 200 bytes.
+MEMORY = 1_000_000
+#: Characters of text that are split into words at once, and of new words that are indexed at once.
+BATCH_CHARS, INDEX_CHARS = 4_000_000, 200_000
 
 
 class Pieces:
@@ -47,8 +47,9 @@ class Pieces:
         self.scores = {self.texts[i]: processor.get_score(i) for i in self.ids.values()}
         self.unknown = processor.unk_id()
         self.bytes = {int(self.texts[i][1:-1], 16): i for i in ids if processor.is_byte(i)}
-        self.byte_values = {i: value for value, i in self.bytes.items()}
-        self.hidden = {i for i in ids if processor.is_control(i)}
+        self.byte_values = {i: bytes([value]) for value, i in self.bytes.items()}
+        self.shown = ["" if processor.is_control(i) else text for i, text in enumerate(self.texts)]
+        self.is_byte = np.array([i in self.byte_values for i in ids])
         self.word = self._word_pattern()
         self.names = sorted(self.ids)
         width = max(map(len, self.names))
@@ -60,7 +61,7 @@ class Pieces:
             raise ValueError("every character of a piece must be a piece itself")
         self.numbers = np.array([self.ids[n] for n in self.names])
         self.fits: dict[int, bool] = {}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
 
     def _word_pattern(self) -> re.Pattern:
         """Cut texts where no piece can reach across: before spaces and, if the vocabulary allows, between letters and others."""
@@ -152,16 +153,16 @@ class Pieces:
                     ids.append(last[at])
                     at -= lengths[last[at]]
             ids.reverse()
-            self.words[word] = ids
+            self.words[word] = np.array(ids, np.int32).tobytes()
             begin += len(word) + 1
-        if len(fits) > 4 * MEMORY:
+        if len(fits) > MEMORY:
             fits.clear()
 
     def spell(self, character: str) -> list[int]:
         """Ids for a character outside the vocabulary from the last to the first: its bytes, if the model has them."""
         return [self.bytes[b] for b in reversed(character.encode())] if self.bytes else [self.unknown]
 
-    def encode(self, texts: list[str]) -> Iterator[list[int]]:
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Ids of each text; new words of all texts are indexed together."""
         split = [self.word.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
         if len(self.words) > MEMORY:
@@ -177,17 +178,15 @@ class Pieces:
         if new:
             self.encode_words(list(new))
         for words in split:
-            yield list(chain.from_iterable(map(self.words.__getitem__, words)))
+            yield np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of a list of ids; bytes that form no character become U+FFFD."""
-        if self.byte_values.keys().isdisjoint(ids):
-            text = "".join([self.texts[i] for i in ids if i not in self.hidden])
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of an array of ids; bytes that form no character become U+FFFD."""
+        if self.is_byte[ids].any():
+            parts = [self.byte_values.get(i) or self.shown[i].encode() for i in ids.tolist()]
+            text = b"".join(parts).decode("utf-8", "replace")
         else:
-            data = b"".join(
-                bytes([self.byte_values[i]]) if i in self.byte_values else self.texts[i].encode() for i in ids if i not in self.hidden
-            )
-            text = data.decode("utf-8", "replace")
+            text = "".join(map(self.shown.__getitem__, ids.tolist()))
         return text.replace(SPACE, " ").removeprefix(" ")
 
 
@@ -197,6 +196,19 @@ def read_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def portions(texts: pa.Array) -> Iterator[list[str]]:
+    """Texts of about :data:`BATCH_CHARS` characters together; null counts as empty."""
+    part, size = [], 0
+    for text in texts:
+        part.append(text.as_py() or "")
+        size += len(part[-1])
+        if size >= BATCH_CHARS:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 @lru_cache(maxsize=1)
 def pieces_of(model: bytes) -> Pieces:
     """The vocabulary of a model, kept with the words it has seen for all tasks of a worker process."""
@@ -211,10 +223,10 @@ def encode(text: str | Column, model: bytes) -> Column:
         pieces = pieces_of(model)
         for texts in batches:
             ids, same = [], []
-            plain = [t or "" for t in texts.to_pylist()]
-            for text, found in zip(plain, pieces.encode(plain)):
-                ids.append(np.array(found, np.int32))
-                same.append(pieces.decode(found) == text)
+            for part in portions(texts):
+                for text, found in zip(part, pieces.encode(part)):
+                    ids.append(found)
+                    same.append(pieces.decode(found) == text)
             yield pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(same, pa.bool_())], ["ids", "restored"])
 
     return encoded(text)
@@ -227,7 +239,7 @@ def decode(ids: str | Column, model: bytes) -> Column:
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = pieces_of(model)
         for lists in batches:
-            yield pa.array([pieces.decode(i.as_py() or []) for i in lists], pa.string())
+            yield pa.array([pieces.decode(np.array(i.as_py() or [], np.int32)) for i in lists], pa.string())
 
     return decoded(ids)
 

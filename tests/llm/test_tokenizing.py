@@ -26,7 +26,7 @@ def test_same_ids_as_library(library):
     letters = "abcdefghij ABC  .,'\n-éüß019_"
     texts = ODD + ["".join(source.choice(letters) for _ in range(source.randrange(1, 200))) for _ in range(300)]
     got = list(pieces.encode(texts))
-    assert got == [library.encode(t) for t in texts]
+    assert [ids.tolist() for ids in got] == [library.encode(t) for t in texts]
     assert [pieces.decode(ids) for ids in got] == texts
 
 
