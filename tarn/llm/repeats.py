@@ -18,15 +18,19 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm.common import saved, whole_groups
+from tarn.llm.common import saved, small_side, whole_groups
 from tarn.llm.suffix_array import common_prefixes, suffix_array
 from tarn.session import read_table
 
 LENGTH = 100
+#: Stands for a missing id.
+NO_ID = -(2**63)
 #: Bytes of the short strings that are hashed; a multiple of 8.
-GRAM = 32
+GRAM = 24
 #: Bytes of text that are hashed at once, and pieces in one suffix array.
 BATCH_BYTES, BATCH_PIECES = 2_000_000, 10_000
+#: A byte that no UTF-8 text holds.
+NO_TEXT = 0xF5
 #: Odd numbers that spread the bits of a product.
 MIXERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
@@ -121,44 +125,41 @@ def _piece_rows(length: int, located: bool) -> Callable[[Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(found.view(np.int64)), pa.array(content.view(np.int64)), pa.array(np.array(docs, np.int64)[owner]),
-                    pa.array(np.array(checks, np.int64)[owner]), pa.array(place.astype(np.int32)), pa.array(windows.astype(np.int32)),
+                    pa.array(np.array(checks, np.int64)[owner]), pa.array(place << 8 | windows),
                 ],
-                ["hash", "content", "doc", "check", "place", "windows"],
+                ["hash", "content", "doc", "check", "spot"],
             )
 
     return rows
 
 
 def first_windows(table: pa.Table, length: int) -> pa.RecordBatch:
-    """Windows of a shard's pieces that stand nowhere earlier, as runs ``(doc, check, place, windows)``."""
+    """Windows of a shard's pieces that stand nowhere earlier, as runs ``(doc, check, spot)``."""
+    table = table.sort_by([("doc", "ascending"), ("check", "ascending"), ("place", "ascending")])
     texts = [t.as_py() for t in table["piece"]]
-    joined = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8)
+    end = bytes([NO_TEXT])
+    symbols = np.frombuffer(end.join(texts) + end, np.uint8)
     sizes = np.array([len(t) + 1 for t in texts])
     begins = np.cumsum(sizes) - sizes
-    # the byte 0 can stand in a text, so pieces end with a number beyond all bytes
-    symbols = joined.astype(np.int16)
-    symbols[begins + sizes - 1] = 256
     order = suffix_array(symbols)
-    prefixes = common_prefixes(symbols, order, stop=256)
-    same = prefixes[order] >= length
+    prefixes = common_prefixes(symbols, order, stop=NO_TEXT)
     kind = np.empty(len(symbols), np.int64)
-    kind[order] = np.cumsum(~same)
+    kind[order] = np.cumsum(prefixes[order] < length)
 
     windows = sizes - length
     owner = np.repeat(np.arange(len(texts)), windows)
     shift = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
-    doc, check = (table[c].to_numpy()[owner] for c in ("doc", "check"))
-    place = table["place"].to_numpy()[owner].astype(np.int64) + shift
     kind = kind[begins[owner] + shift]
-    by_kind = np.lexsort((place, check, doc, kind))
-    first = np.zeros(len(kind), bool)
-    first[by_kind[np.r_[True, kind[by_kind[1:]] != kind[by_kind[:-1]]]]] = True
+    first_of = np.zeros(len(symbols) + 1, np.int64)
+    first_of[kind[::-1]] = np.arange(len(kind))[::-1]  # pieces lie in document order, and the first window is written last
+    first = first_of[kind] == np.arange(len(kind))
+    doc, check = (table[c].to_numpy()[owner] for c in ("doc", "check"))
+    place = table["place"].to_numpy()[owner] + shift
 
     starts = np.flatnonzero(first & np.r_[True, ~first[:-1] | (owner[1:] != owner[:-1])])
     lengths = np.add.reduceat(first.astype(np.int64), starts)
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc[starts]), pa.array(check[starts]), pa.array(place[starts].astype(np.int32)), pa.array(lengths.astype(np.int32))],
-        ["doc", "check", "place", "windows"],
+        [pa.array(doc[starts]), pa.array(check[starts]), pa.array(place[starts] << 8 | lengths)], ["doc", "check", "spot"]
     )
 
 
@@ -190,43 +191,40 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     are one document and get equal results; of other rows with one id, the
     order is fixed by a hash of the text.
     """
-    doc = F.coalesce("doc_id", F.lit(-(2**63)))
-    texts = docs.select(doc.alias("doc"), F.xxhash64("text").alias("check"), "doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
-    source = texts.select("doc", "check", "text").where(F.octet_length("text") >= length)
+    texts = _named_texts(docs)
+    source = texts.where(F.octet_length("text") >= length)
     counts = source.mapInArrow(_piece_rows(length, False), "hash long, n int")
     repeated = counts.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
-    located = source.mapInArrow(_piece_rows(length, True), "hash long, content long, doc long, check long, place int, windows int")
+    # a spot is a place and, in its last 8 bits, the number of windows from there on
+    located = source.mapInArrow(_piece_rows(length, True), "hash long, content long, doc long, check long, spot long")
     hits = saved(located.join(repeated, "hash", "left_semi"), "repeat_hits")
 
-    spot = F.struct("doc", "check", "place", "windows")
-    firsts = hits.groupBy("hash", "content").agg(F.min(spot).alias("spot"))
-    wanted = firsts.groupBy("spot.doc", "spot.check").agg(F.collect_set(F.struct("hash", "spot.place", "spot.windows")).alias("wanted"))
+    firsts = hits.groupBy("hash", "content").agg(F.min(F.struct("doc", "check", "spot")).alias("at"))
+    wanted = firsts.groupBy("at.doc", "at.check").agg(F.collect_set(F.struct("hash", "at.spot")).alias("wanted"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
+            rows = []
             for doc, check, text, runs in zip(batch["doc"].to_pylist(), batch["check"].to_pylist(), batch["text"], batch["wanted"]):
                 data = text.as_py()
                 for run in runs.as_py():
-                    place = run["place"]
-                    row = (run["hash"], doc, check, place, data[place : place + run["windows"] + length - 1])
-                    for column, value in zip(columns, row):
-                        column.append(value)
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+                    place, windows = run["spot"] >> 8, run["spot"] & 255
+                    rows.append((run["hash"], doc, check, place, data[place : place + windows + length - 1]))
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+            columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["hash", "doc", "check", "place", "piece"])
 
-    sent = texts.select("doc", "check", "text").join(wanted.hint("shuffle_hash"), ["doc", "check"])
-    sent = sent.mapInArrow(send, "hash long, doc long, check long, place int, piece binary")
+    # both joins read the texts from one shuffle, so they must ask for the same columns
+    sent = texts.join(wanted.hint("shuffle_hash"), ["doc", "check"])
+    sent = sent.mapInArrow(send, "hash long, doc long, check long, place long, piece binary")
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "hash", BATCH_PIECES):
             yield first_windows(table, length)
 
-    kept = sent.repartition("hash").sortWithinPartitions("hash").mapInArrow(sort_shard, "doc long, check long, place int, windows int")
-    runs = hits.select("doc", "check", F.lit(True).alias("hit"), "place", "windows").union(
-        kept.select("doc", "check", F.lit(False), "place", "windows")
-    )
-    runs = runs.groupBy("doc", "check").agg(F.collect_set(F.struct("hit", "place", "windows")).alias("runs"))
+    kept = sent.repartition("hash").sortWithinPartitions("hash").mapInArrow(sort_shard, "doc long, check long, spot long")
+    runs = hits.select("doc", "check", F.lit(True).alias("hit"), "spot").union(kept.select("doc", "check", F.lit(False), "spot"))
+    runs = runs.groupBy("doc", "check").agg(F.collect_set(F.struct("hit", "spot")).alias("runs"))
 
     @F.arrow_udf("struct<kept: binary, n_spans: long>")
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -235,14 +233,26 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             for text, runs in zip(data, found):
                 text, both = text.as_py(), ([], [])
                 for run in runs.as_py() or ():
-                    both[not run["hit"]].append((run["place"], run["windows"]))
+                    both[not run["hit"]].append((run["spot"] >> 8, run["spot"] & 255))
                 rows.append(cut_text(text, *both, length) if both[0] else (text, 0))
             yield pa.StructArray.from_arrays(
                 [pa.array([r[0] for r in rows], pa.binary()), pa.array([r[1] for r in rows], pa.int64())], ["kept", "n_spans"]
             )
 
-    result = texts.join(runs.hint("shuffle_hash"), ["doc", "check"], "left").select("doc_id", "text", cut("text", "runs").alias("cut"))
-    return result.select("doc_id", "cut.kept", F.octet_length("text").cast("long").alias("n_bytes"), "cut.n_spans")
+    result = texts.join(runs.hint("shuffle_hash"), ["doc", "check"], "left").select("doc", "text", cut("text", "runs").alias("cut"))
+    return result.select(
+        F.when(F.col("doc") != NO_ID, F.col("doc")).alias("doc_id"), "cut.kept", F.octet_length("text").cast("long").alias("n_bytes"), "cut.n_spans"
+    )
+
+
+def _named_texts(docs: DataFrame) -> DataFrame:
+    """Rows ``(doc, check, text)``; ``check`` tells texts with the same id apart and is 0 for all others."""
+    ids = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
+    own = F.xxhash64("text")
+    shared = ids.groupBy("doc").agg(F.min(own).alias("low"), F.max(own).alias("high")).where("low <> high").select("doc", F.lit(True).alias("shared"))
+    shared = small_side(saved(shared, "repeat_shared_ids"))
+    check = F.coalesce(F.when(F.col("shared"), own), F.lit(0).cast("long"))
+    return ids.join(shared, "doc", "left").select("doc", check.alias("check"), "text")
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -150,14 +150,26 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, stop: int = -1) -> np.n
     position = np.arange(size)
     derived = np.zeros(size, bool)
     derived[1:] = (before[1:] > 0) & (text[:-1] == text[before[1:] - 1]) & (text[:-1] != stop)
-    prefix = np.zeros(size, np.int64)
+
+    # symbols are compared 8 bytes at a time; the room up to a stop or the end limits the result
+    step, bits = 8 // text.itemsize, 8 * text.itemsize
+    words = np.ndarray((size,), "<u8", np.r_[text, np.zeros(step, text.dtype)].tobytes(), 0, (text.itemsize,))
+    stops = np.where(text == stop, position, size)
+    room = np.minimum.accumulate(stops[::-1])[::-1] - position
     left = np.flatnonzero(~derived & (before >= 0))
+    limit = np.zeros(size, np.int64)
+    limit[left] = np.minimum(room[left], room[before[left]])
+    prefix = limit.copy()
     length = 0
+    left = left[limit[left] > 0]
     while len(left):
-        other = before[left] + length
-        left, other = left[(left + length < size) & (other < size)], other[(left + length < size) & (other < size)]
-        left = left[(text[left + length] == text[other]) & (text[left + length] != stop)]
-        length += 1
-        prefix[left] = length
+        other = words[left + length] ^ words[before[left] + length]
+        differ = other != 0
+        lowest = other[differ] & (~other[differ] + np.uint64(1))
+        ended = left[differ]
+        prefix[ended] = np.minimum(limit[ended], length + np.bitwise_count(lowest - np.uint64(1)).astype(np.int64) // bits)
+        length += step
+        left = left[~differ]
+        left = left[limit[left] > length]
     source = np.maximum.accumulate(np.where(derived, 0, position))
     return prefix[source] - (position - source)
