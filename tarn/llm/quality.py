@@ -20,7 +20,7 @@ from tarn.llm.common import free_name
 from tarn.session import read_table
 
 #: From so many bytes on, the compressed share of the bytes (zstandard, level 3) must lie between the two limits.
-BANDS = ((0, 0.0, 99.0), (128, 0.45, 1.05), (512, 0.40, 0.80), (2048, 0.36, 0.70), (8192, 0.32, 0.66))
+BANDS = ((0, 0.0, 99.0), (128, 0.45, 1.05), (512, 0.40, 0.80), (2048, 0.33, 0.70), (8192, 0.28, 0.66))
 CHUNK_BYTES = 4096
 #: A document fails if more than this share of its chunks is out of band.
 MAX_BAD_CHUNKS = 0.25

@@ -30,7 +30,7 @@ from tarn.session import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words with their pieces, and pairs of pieces, that a worker remembers; a word takes about 200 bytes.
-MEMORY = 1_000_000
+MEMORY = 700_000
 #: Characters of text that are split into words at once, and of new words that are indexed at once.
 BATCH_CHARS, INDEX_CHARS = 4_000_000, 200_000
 
@@ -47,9 +47,9 @@ class Pieces:
         self.scores = {self.texts[i]: processor.get_score(i) for i in self.ids.values()}
         self.unknown = processor.unk_id()
         self.bytes = {int(self.texts[i][1:-1], 16): i for i in ids if processor.is_byte(i)}
-        self.byte_values = {i: bytes([value]) for value, i in self.bytes.items()}
-        self.shown = ["" if processor.is_control(i) else text for i, text in enumerate(self.texts)]
-        self.is_byte = np.array([i in self.byte_values for i in ids])
+        self.shown = [b"" if processor.is_control(i) else text.replace(SPACE, " ").encode() for i, text in enumerate(self.texts)]
+        for value, i in self.bytes.items():
+            self.shown[i] = bytes([value])
         self.word = self._word_pattern()
         self.names = sorted(self.ids)
         width = max(map(len, self.names))
@@ -182,12 +182,7 @@ class Pieces:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of an array of ids; bytes that form no character become U+FFFD."""
-        if self.is_byte[ids].any():
-            parts = [self.byte_values.get(i) or self.shown[i].encode() for i in ids.tolist()]
-            text = b"".join(parts).decode("utf-8", "replace")
-        else:
-            text = "".join(map(self.shown.__getitem__, ids.tolist()))
-        return text.replace(SPACE, " ").removeprefix(" ")
+        return b"".join(map(self.shown.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
 def read_model(folder: str | None = None) -> bytes:
