@@ -10,7 +10,9 @@ Streaming form: :class:`ChangeState` keeps the winning change per key,
 deletes included (tombstones), in a versioned table whose files are tagged by
 a hash bucket of the key.  Each micro-batch reads only the buckets its keys
 fall in, folds batch and state together, and replaces just those buckets, so
-per-batch cost follows the batch, not the table.  A late change older than a
+per-batch cost follows the batch, not the table.  Tags name the number of
+buckets too, which doubles as the state grows.  Files with another tag or none,
+as compaction and other rewrites leave them, are sorted into buckets again first.  A late change older than a
 key's winner -- including a winning delete -- changes nothing, and a replayed
 batch id is skipped.
 """
@@ -23,6 +25,8 @@ from pyspark.sql import functions as F
 from tarn.operators.versioned import VersionedTable
 
 BUCKET = "bucket"
+#: State per bucket above which the number of buckets doubles.
+BUCKET_BYTES = 256 * 1024 * 1024
 
 
 def latest_per_key(changes: DataFrame, keys: list[str], sequence: str) -> DataFrame:
@@ -76,7 +80,19 @@ class ChangeState:
         self.current = VersionedTable(spark, f"{root.rstrip('/')}/current")
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        own = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+        return F.concat(F.lit(f"{self.buckets}-"), own.cast("string"))
+
+    def _sort_into_buckets(self) -> None:
+        """Set the number of buckets by the size of the state and mend files whose tags do not fit it."""
+        files = self.state.manifest().files
+        self.buckets = max([int(f.tag.split("-")[0]) for f in files if f.tag], default=self.buckets)
+        while sum(f.size for f in files) > self.buckets * BUCKET_BYTES:
+            self.buckets *= 2
+        for table in (self.state, self.current):
+            stale = [f for f in table.manifest().files if not (f.tag or "").startswith(f"{self.buckets}-")]
+            if stale:
+                table.retag(stale, self._bucket(), BUCKET)
 
     def _ensure(self, batch: DataFrame) -> None:
         if not self.state.exists():
@@ -92,6 +108,7 @@ class ChangeState:
         self._ensure(batch)
         if self.current.last_txn(app_id) >= batch_id:
             return False
+        self._sort_into_buckets()
         winners = latest_per_key(batch, self.keys, self.sequence).withColumn(BUCKET, self._bucket())
         touched = sorted(str(r[BUCKET]) for r in winners.select(BUCKET).distinct().collect())
         txn = {"app": app_id, "id": batch_id}

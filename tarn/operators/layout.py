@@ -14,8 +14,11 @@ def zorder_value(df: DataFrame, columns: list[str], bits: int = ZORDER_BITS) ->
     Each column is scaled to ``[0, 2**bits - 1]`` from its global minimum and
     maximum (one aggregate job returning two numbers per column), then the bits
     are interleaved so rows close in every column get close values.  NULLs map
-    to 0.
+    to 0.  The value has 63 bits: with more than three columns each gets fewer
+    bits, and columns after the 63rd do not count.
     """
+    columns = columns[:63]
+    bits = min(bits, 63 // len(columns))
     stats = df.agg(
         *[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(columns)],
         *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(columns)],

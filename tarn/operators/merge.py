@@ -79,7 +79,8 @@ def merge(
     src_keys = _keys_not_null(src, on).select(*on).distinct()
 
     touched = target.files_with_keys(src_keys, on) if update_set else []
-    target_keys = _keys_not_null(target.read(), on).select(*on)
+    # the target's keys are read once; only those that the source mentions go on
+    target_keys = _keys_not_null(target.read(), on).select(*on).join(src_keys, on, "left_semi").distinct()
     if update_set:
         _check_unique_matches(target_keys, src, on)
 

@@ -63,6 +63,18 @@ def check_before_write(df: DataFrame, rules: list[Expectation]) -> dict[str, int
     return counts
 
 
+def rule_counts(df: DataFrame, rules: list[Expectation]) -> list[dict]:
+    """Rows passed and failed per rule, from one aggregate pass; raises if a ``fail`` rule is violated."""
+    counts = count_violations(df, rules)
+    for r in rules:
+        if r.action == "fail" and counts[r.name] > 0:
+            raise ExpectationFailed(r.name, counts[r.name])
+    rows = counts["__rows"]
+    return [
+        {"rule": r.name, "action": r.action, "failed": counts[r.name], "passed": rows - counts[r.name], "rows": rows} for r in rules
+    ]
+
+
 class Checked:
     """Rows after the drop rules, with violation counts observed during the write."""
 

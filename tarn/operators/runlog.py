@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.sources import storage
+
 EVENT_SCHEMA = (
     "run_id string, event_time_ms bigint, round int, dataset string, event_type string, "
     "rule string, passed_records bigint, failed_records bigint, rows_written bigint, "
@@ -70,6 +72,14 @@ class RunLog:
         df.coalesce(1).write.mode("append").parquet(self.path)
         self._pending = []
 
+    def last_quality_version(self, dataset: str) -> int:
+        """The latest table version of ``dataset`` whose rule counts are in the log (-1 if none)."""
+        own = [int(e[11].split()[1]) for e in self._pending if e[3] == dataset and e[5] is not None and e[11]]
+        if storage.exists(self.spark, self.path):
+            events = self.read().filter((F.col("dataset") == dataset) & (F.col("event_type") == "data_quality"))
+            own.append(events.agg(F.max(F.regexp_extract("message", r"version (\d+)", 1).try_cast("int"))).first()[0] or -1)
+        return max(own, default=-1)
+
     def read(self) -> DataFrame:
         df = self.spark.read.schema(EVENT_SCHEMA).parquet(self.path)
         return df.withColumn("event_time", F.timestamp_millis("event_time_ms")).drop("event_time_ms")

@@ -254,9 +254,6 @@ class VersionedTable:
             "location": self.root,
         }
 
-    def current_files(self) -> list[str]:
-        return [self._abs(f) for f in self.manifest().files]
-
     # --------------------------------------------------------------- writing
 
     def _write(self, df: DataFrame, partition_col: str | None = None) -> list[DataFile]:
@@ -284,7 +281,7 @@ class VersionedTable:
                 .count()
                 .collect()
             )
-            by_path = {storage.qualify(self.spark, r["p"]): int(r["count"]) for r in counts}
+            by_path = {storage.scanned_path(self.spark, r["p"]): int(r["count"]) for r in counts}
             qroot = storage.qualify(self.spark, self.root)
             for f in files:
                 f.rows = by_path.get(f"{qroot}/{f.path}", 0)
@@ -367,6 +364,14 @@ class VersionedTable:
         data_schema = StructType([f for f in df.schema.fields if f.name != tag_col])
         return self._commit(operation, keep + files, data_schema, n, params, txn)
 
+    def retag(self, files: list[DataFile], tag: Column, tag_col: str) -> Manifest:
+        """Write the rows of some current files again, in files tagged by ``tag``; the table's rows stay the same."""
+        cur = self.manifest()
+        gone = {f.path for f in files}
+        rows = self._read_files(files, cur.schema).withColumn(tag_col, tag)
+        new = self._write(rows.repartition(F.col(tag_col)), partition_col=tag_col)
+        return self._commit("retag", [f for f in cur.files if f.path not in gone] + new, cur.schema, 0, rows=cur.rows)
+
     def _rewrite_matching(
         self, cond: Column, transform, operation: str, params: dict
     ) -> Manifest:
@@ -381,7 +386,7 @@ class VersionedTable:
             .distinct()
             .collect()
         )
-        hit_paths = {storage.qualify(self.spark, r["p"]) for r in hits}
+        hit_paths = {storage.scanned_path(self.spark, r["p"]) for r in hits}
         qroot = storage.qualify(self.spark, self.root)
         touched = [f for f in cur.files if f"{qroot}/{f.path}" in hit_paths]
         if not touched:
@@ -552,7 +557,7 @@ class VersionedTable:
             .distinct()
             .collect()
         )
-        paths = {storage.qualify(self.spark, r["__file"]) for r in hits}
+        paths = {storage.scanned_path(self.spark, r["__file"]) for r in hits}
         qroot = storage.qualify(self.spark, self.root)
         return [f for f in cur.files if f"{qroot}/{f.path}" in paths]
 

@@ -36,21 +36,6 @@ def explode_order_lines(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "customer_id", F.explode("books").alias("book"))
 
 
-def enrich_order_lines(orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Order lines joined to the catalog on the line's book id (inner join).
-
-    The catalog side is left to the optimizer: adaptive execution turns the
-    join into a broadcast only once the catalog's measured size is under the
-    broadcast threshold, and otherwise keeps a shuffled join (with skew
-    splitting for the best-selling books).
-    """
-    lines = orders.select(*ORDER_COLUMNS, F.explode("books").alias("book"))
-    cat = catalog.select("book_id", "title", "author", "category", "price")
-    return lines.join(cat, lines["book.book_id"] == cat["book_id"], "inner").select(
-        *[lines[c] for c in ORDER_COLUMNS], lines["book"], cat["book_id"], "title", "author", "category", "price"
-    )
-
-
 def pivot_best_sellers(orders: DataFrame, catalog: DataFrame, book_ids: list[str] = BEST_SELLERS) -> DataFrame:
     """Per customer, total quantity of each listed book, one column per book.
 

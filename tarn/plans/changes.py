@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.functions.columns import epoch_to_timestamp
 from tarn.operators.cdc import apply_changes
 from tarn.operators.merge import merge
 from tarn.operators.versioned import VersionedTable
 from tarn.session import new_work_dir, read_table
 from tarn.streaming.live_tables import CONTROL_COLUMNS, author_counts, book_sales, country_daily, title_totals
-from tarn.streaming.medallion import clean_orders
+from tarn.streaming.medallion import clean_orders, customer_names, utc_day
 
 CUSTOMER_COLUMNS = ["customer_id", "email", "profile", "updated"]
 BOOK_COLUMNS = ["book_id", "title", "author", "category", "price"]
@@ -134,9 +135,17 @@ def fr_daily_customer_books(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def country_daily_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily books per customer for every country at once."""
-    out = country_daily(cleaned_orders(spark, sf_dir))
-    return out.select("country", "customer_id", "f_name", "l_name", "order_date", "books_counts")
+    """Daily books per customer for every country at once.
+
+    Orders are summed per customer and day before customers are joined, so a
+    customer with very many orders brings one row a day to the join.
+    """
+    orders = valid_orders(read_table(spark, sf_dir, "book_orders"))
+    day = utc_day(epoch_to_timestamp("order_timestamp")).alias("order_date")
+    daily = orders.groupBy("customer_id", day).agg(F.sum("quantity").alias("quantity"))
+    named = daily.join(customer_names(read_table(spark, sf_dir, "shop_customers"), with_country=True), "customer_id", "left")
+    keys = ["country", "customer_id", "f_name", "l_name", "order_date"]
+    return named.groupBy(*keys).agg(F.sum("quantity").alias("books_counts"))
 
 
 CLEANED_ORDERS_SQL = """

@@ -8,6 +8,7 @@ always read and written by Spark jobs.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,14 @@ def qualify(spark: SparkSession, path: str) -> str:
     return str(fs.makeQualified(jpath).toString())
 
 
+def scanned_path(spark: SparkSession, path: str) -> str:
+    """Qualified form of a path that a scan reports in ``_metadata.file_path``.
+
+    Scans report URIs, in which a space is ``%20``; listings and manifests hold plain names.
+    """
+    return qualify(spark, unquote(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

@@ -28,15 +28,6 @@ def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") ->
     return df.sparkSession.table(name)
 
 
-def create_table_as(df: DataFrame, name: str, path: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """``CREATE TABLE name AS query``: fails if the table already exists."""
-    writer = df.write.mode("errorifexists").format(fmt)
-    if path is not None:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 def insert_into(df: DataFrame, name: str, overwrite: bool = False) -> DataFrame:
     """``INSERT [OVERWRITE] INTO name query``: columns by position, schema enforced.
 

@@ -5,35 +5,80 @@ in the query's checkpoint, so a rerun -- under any trigger -- reads only files
 it has not seen.  Runs use ``availableNow`` (drain the backlog, then stop), the
 batch-friendly way to schedule an incremental job.
 
-Schemas are inferred once and remembered: the first run infers from the files
-present (one batch pass), saves the schema as JSON next to the checkpoint, and
-every later run -- including after a restart -- reads with the saved schema.
+Schemas are remembered: the first run infers from the files present and saves
+the schema as JSON next to the checkpoint; later runs look at new files only and
+extend it, or stop if a column's new values do not fit.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from datetime import UTC, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tarn.sources import storage
 
 SCHEMA_FILE = "schema.json"
+#: Files this much older than the last look at the schema are looked at again, as clocks of stores differ.
+CLOCK_MARGIN = timedelta(minutes=10)
+PROGRESS_CONF = "spark.sql.streaming.numRecentProgressUpdates"
+
+
+class SchemaChangeError(ValueError):
+    """New files hold a column that the remembered type cannot keep."""
+
+
+def _widened(known: DataType, new: DataType, name: str) -> DataType:
+    """``known`` with the fields that ``new`` adds; raises if a value of ``new`` would be lost."""
+    if isinstance(known, StructType) and isinstance(new, StructType):
+        fields = {f.name: f for f in new.fields}
+        kept = [StructField(f.name, _widened(f.dataType, fields.pop(f.name).dataType, f"{name}.{f.name}") if f.name in fields else f.dataType) for f in known.fields]
+        return StructType(kept + list(fields.values()))
+    if isinstance(known, ArrayType) and isinstance(new, ArrayType):
+        return ArrayType(_widened(known.elementType, new.elementType, name))
+    if known == new or isinstance(known, StringType) or (isinstance(known, DoubleType) and isinstance(new, (LongType, IntegerType))):
+        return known
+    if isinstance(new, StringType) and new != known or not isinstance(new, type(known)):
+        raise SchemaChangeError(
+            f"column {name.lstrip('.')} was {known.simpleString()} and is {new.simpleString()} in new files; "
+            "nothing was loaded. Pass a schema that holds both"
+        )
+    return known
 
 
 def remembered_schema(
     spark: SparkSession, source: str, fmt: str, schema_location: str, options: dict | None = None
 ) -> StructType:
-    """The schema saved at ``schema_location``, inferring and saving it on first use."""
+    """The schema saved at ``schema_location``, kept up with new files.
+
+    The first run infers it from all files, later runs from files that changed
+    since.  New columns extend it; a column whose new values do not fit its
+    type raises :class:`SchemaChangeError` before anything is loaded.
+    """
     path = f"{schema_location.rstrip('/')}/{SCHEMA_FILE}"
-    if storage.exists(spark, path):
-        return StructType.fromJson(json.loads(storage.read_text(spark, path)))
-    schema = spark.read.format(fmt).options(**(options or {})).load(source).schema
-    storage.write_text(spark, path, schema.json(), overwrite=True)
+    reader = spark.read.format(fmt).options(**(options or {}))
+    now = datetime.now(UTC)
+    if not storage.exists(spark, path):
+        schema = reader.load(source).schema
+    else:
+        saved = json.loads(storage.read_text(spark, path))
+        schema = StructType.fromJson(saved["schema"])
+        since = datetime.fromtimestamp(saved["checked"], UTC) - CLOCK_MARGIN
+        recent = reader.option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S")).option("timeZone", "UTC")
+        try:
+            found = recent.load(source).schema
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return schema  # no new files
+        schema = _widened(schema, found, "")
+    storage.write_text(spark, path, json.dumps({"schema": schema.jsonValue(), "checked": now.timestamp()}), overwrite=True)
     return schema
 
 
@@ -58,6 +103,19 @@ def with_audit_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def start_available_now(spark: SparkSession, writer: DataStreamWriter, target: str | None = None) -> StreamingQuery:
+    """Start a query that drains its backlog and keeps the progress of every batch, so that rows can be counted."""
+    before = spark.conf.get(PROGRESS_CONF, None)
+    spark.conf.set(PROGRESS_CONF, str(2**31 - 1))
+    try:
+        return writer.trigger(availableNow=True).start(target)
+    finally:
+        if before is None:
+            spark.conf.unset(PROGRESS_CONF)
+        else:
+            spark.conf.set(PROGRESS_CONF, before)
+
+
 def run_to_completion(query: StreamingQuery) -> int:
     """Wait for an ``availableNow`` query to finish; returns the rows it read."""
     query.awaitTermination()
@@ -73,7 +131,7 @@ def append_files_to_folder(
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return run_to_completion(writer.trigger(availableNow=True).start(target))
+    return run_to_completion(start_available_now(stream.sparkSession, writer, target))
 
 
 def ingest_folder(

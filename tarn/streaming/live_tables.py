@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators.cdc import ChangeState
-from tarn.operators.quality import Expectation, ExpectationFailed, expect
+from tarn.operators.quality import Expectation, expect, rule_counts
 from tarn.operators.runlog import RunLog
 from tarn.operators.versioned import VersionedTable
 from tarn.sources.tables import register_external
@@ -62,8 +62,11 @@ class Source:
 
 
 def as_text(df: DataFrame) -> DataFrame:
-    """Every column cast to string (timestamps in the session's text form)."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    """Every column as text; timestamps carry their offset, so that they stay distinct when clocks change."""
+    times = {name for name, kind in df.dtypes if kind == "timestamp"}
+    return df.select(
+        *[(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX") if c in times else F.col(c).cast("string")).alias(c) for c in df.columns]
+    )
 
 
 def country_daily(cleaned: DataFrame, country: str | None = None) -> DataFrame:
@@ -184,24 +187,24 @@ class BookstoreLiveTables:
         rule = self.order_rule
         customers = self.customers
         target = self.orders_cleaned
-        log = self.log
         written = []
 
         def sink(batch: DataFrame, batch_id: int) -> None:
             if target.exists() and target.last_txn("orders_cleaned") >= batch_id:
                 return
-            checked = expect(batch, [rule])
-            out = clean_orders(checked.df, customers.read())
+            # counted before the write: a batch without any valid row would leave nothing to count on
+            quality = rule_counts(batch, [rule])
+            out = clean_orders(batch.filter(rule.passes()) if rule.action == "drop" else batch, customers.read())
             txn = {"app": "orders_cleaned", "id": batch_id}
             if not target.exists():
                 VersionedTable.create(batch.sparkSession, target.root, out.schema)
-            m = target.append(out, operation="stream_append", txn=txn)
+            m = target.append(out, operation="stream_append", txn=txn, quality=quality)
             written.append(m.affected_rows)
-            for q in checked.metrics():
-                log.add(run_id, "orders_cleaned", "data_quality", round_no, rule=q["rule"],
-                        passed=q["passed"], failed=q["failed"])
 
-        run_foreach_batch(stream, sink, self.checkpoint("orders_cleaned"))
+        try:
+            run_foreach_batch(stream, sink, self.checkpoint("orders_cleaned"))
+        finally:
+            self._log_quality(target, "orders_cleaned", round_no, run_id)
         if not target.exists():
             VersionedTable.create(self.spark, target.root, clean_orders(self.spark.createDataFrame([], raw), self.customers.read()).schema)
         return sum(written)
@@ -266,11 +269,6 @@ class BookstoreLiveTables:
         m = t.overwrite(df, operation="refresh") if t.exists() else self._create(t, df)
         return m.affected_rows
 
-    def books_sales_view(self, name: str) -> DataFrame:
-        """``books_sales`` as a session view (not stored) over the current tables."""
-        book_sales(self.orders_cleaned.read(), self.books.read()).createOrReplaceTempView(name)
-        return self.spark.table(name)
-
     # --------------------------------------------------------------- refresh
 
     def row_count(self, dataset: str) -> int:
@@ -323,7 +321,7 @@ class BookstoreLiveTables:
                 self.log.add(run_id, name, "progress", round_no, rows_written=int(written or 0),
                              row_count=self.row_count(name))
         except Exception as exc:
-            self.log.add(run_id, "refresh", "error", round_no, message=f"{type(exc).__name__}: {exc}"[:2000])
+            self.log.add(run_id, "refresh", "error", round_no, message=f"{type(exc).__name__}: {exc}")
             self.log.flush()
             raise
         self.log.flush()
@@ -331,6 +329,16 @@ class BookstoreLiveTables:
 
     # --------------------------------------------------------------- helpers
 
+    def _log_quality(self, table: VersionedTable, dataset: str, round_no: int | None, run_id: str) -> None:
+        """Log the rule counts of all versions that the run log lacks, also those of a refresh that stopped after its commit."""
+        if not table.exists():
+            return
+        logged = self.log.last_quality_version(dataset)
+        for version in (v for v in table.versions() if v > logged):
+            for q in table.manifest(version).parameters.get("quality", []):
+                self.log.add(run_id, dataset, "data_quality", round_no, rule=q["rule"], passed=q["passed"], failed=q["failed"],
+                             message=f"version {version}")
+
     def _create(self, table: VersionedTable, df: DataFrame):
         VersionedTable.create_from(df, table.root, operation="refresh")
         return table.manifest()
@@ -339,8 +347,3 @@ class BookstoreLiveTables:
         name = self.table_name(dataset)
         if name:
             register_external(self.spark, name, self.folder(dataset), comment=comment)
-
-
-def check_orders_before_write(orders: DataFrame, rule: Expectation) -> None:
-    """Fail-mode variant: raise :class:`ExpectationFailed` if any row violates ``rule``."""
-    expect(orders, [Expectation(rule.name, rule.predicate, "fail")])

@@ -13,18 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.operators.versioned import VersionedTable
-from tarn.streaming.ingest import run_to_completion
-
-
-def idempotent_append(table: VersionedTable, app_id: str) -> Callable[[DataFrame, int], None]:
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            VersionedTable.create(batch.sparkSession, table.root, batch.schema)
-        if table.last_txn(app_id) >= batch_id:
-            return
-        table.append(batch, operation="stream_append", txn={"app": app_id, "id": batch_id})
-
-    return sink
+from tarn.streaming.ingest import run_to_completion, start_available_now
 
 
 def replace_each_batch(table: VersionedTable, app_id: str) -> Callable[[DataFrame, int], None]:
@@ -46,5 +35,5 @@ def run_foreach_batch(
     """Start ``stream`` into ``sink``; with the default trigger, drain and stop."""
     writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if trigger is None:
-        return run_to_completion(writer.trigger(availableNow=True).start())
+        return run_to_completion(start_available_now(stream.sparkSession, writer))
     return writer.trigger(**trigger).start()
