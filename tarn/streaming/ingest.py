@@ -103,12 +103,15 @@ def with_audit_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def start_available_now(spark: SparkSession, writer: DataStreamWriter, target: str | None = None) -> StreamingQuery:
-    """Start a query that drains its backlog and keeps the progress of every batch, so that rows can be counted."""
+def drain(spark: SparkSession, writer: DataStreamWriter, target: str | None = None) -> int:
+    """Run a query until its backlog is empty; returns the rows it read.
+
+    The session keeps the progress of every batch meanwhile, so that all rows are counted.
+    """
     before = spark.conf.get(PROGRESS_CONF, None)
     spark.conf.set(PROGRESS_CONF, str(2**31 - 1))
     try:
-        return writer.trigger(availableNow=True).start(target)
+        return run_to_completion(writer.trigger(availableNow=True).start(target))
     finally:
         if before is None:
             spark.conf.unset(PROGRESS_CONF)
@@ -131,7 +134,7 @@ def append_files_to_folder(
     writer = stream.writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
-    return run_to_completion(start_available_now(stream.sparkSession, writer, target))
+    return drain(stream.sparkSession, writer, target)
 
 
 def ingest_folder(

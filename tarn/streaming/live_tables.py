@@ -28,7 +28,7 @@ from tarn.operators.quality import Expectation, expect, rule_counts
 from tarn.operators.runlog import RunLog
 from tarn.operators.versioned import VersionedTable
 from tarn.sources.tables import register_external
-from tarn.streaming.ingest import ingest_folder, remembered_schema, run_to_completion
+from tarn.streaming.ingest import ingest_folder, remembered_schema
 from tarn.streaming.medallion import clean_orders, daily_books
 from tarn.streaming.sinks import run_foreach_batch
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.operators.versioned import VersionedTable
-from tarn.streaming.ingest import run_to_completion, start_available_now
+from tarn.streaming.ingest import drain
 
 
 def replace_each_batch(table: VersionedTable, app_id: str) -> Callable[[DataFrame, int], None]:
@@ -35,5 +35,5 @@ def run_foreach_batch(
     """Start ``stream`` into ``sink``; with the default trigger, drain and stop."""
     writer = stream.writeStream.foreachBatch(sink).outputMode(output_mode).option("checkpointLocation", checkpoint)
     if trigger is None:
-        return run_to_completion(start_available_now(stream.sparkSession, writer))
+        return drain(stream.sparkSession, writer)
     return writer.trigger(**trigger).start()
