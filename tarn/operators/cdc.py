@@ -2,7 +2,7 @@
 
 Batch form: for each key the change with the greatest sequence value wins; if
 that change is a delete the key is absent, otherwise its own values form the
-row.  Arrival order never matters.  The fold is one hash aggregate with
+row.  Arrival order never matters.  The fold is one aggregate with
 ``max_by`` -- combined map-side, so a key changed millions of times ships one
 partial winner per partition -- rather than a sort-based window.
 
