@@ -8,7 +8,6 @@ fresh tables under the work folder, then returns what those tables hold.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarn.operators.quality import Expectation, count_violations
 from tarn.operators.runlog import quality_summary

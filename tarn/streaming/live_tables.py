@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.operators.cdc import ChangeState
-from tarn.operators.quality import Expectation, expect, rule_counts
+from tarn.operators.quality import Expectation, rule_counts
 from tarn.operators.runlog import RunLog
 from tarn.operators.versioned import VersionedTable
 from tarn.sources.tables import register_external
