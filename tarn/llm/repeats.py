@@ -6,6 +6,10 @@ Runs of windows under one hash travel as one piece of text.  Pieces whose hash
 occurs only once cannot repeat and are dropped; equal pieces travel once.  Each
 shard then sorts the suffixes of its pieces by induced sorting, and permuted
 common prefixes show which windows are equal.
+
+A short string that occurs very often may stand in more different texts than
+one task can sort.  The windows filed under it are grouped by their own text
+instead, with equal ones folded before they are shuffled.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ NO_ID = -(2**63)
 GRAM = 24
 #: Bytes of text that are hashed at once, and pieces in one suffix array.
 BATCH_BYTES, BATCH_PIECES = 2_000_000, 10_000
+#: A hash that occurs more often than this gets no suffix array.
+SHARD_PIECES = 20_000
 #: A byte that no UTF-8 text holds.
 NO_TEXT = 0xF5
 #: Odd numbers that spread the bits of a product.
@@ -182,23 +188,8 @@ def cut_text(data: bytes, repeated: list[tuple[int, int]], first: list[tuple[int
     return np.frombuffer(data, np.uint8)[~removed].tobytes(), spans
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Remove from each text every byte in a ``length``-byte string that also starts earlier.
-
-    ``docs`` has ``doc_id`` and ``text``.  Earlier means a smaller ``doc_id``
-    (null comes first) or an earlier start in the same document.  Returns
-    ``(doc_id, kept binary, n_bytes, n_spans)``.  Rows that agree in id and text
-    are one document and get equal results; of other rows with one id, the
-    order is fixed by a hash of the text.
-    """
-    texts = _named_texts(docs)
-    source = texts.where(F.octet_length("text") >= length)
-    counts = source.mapInArrow(_piece_rows(length, False), "hash long, n int")
-    repeated = counts.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash")
-    # a spot is a place and, in its last 8 bits, the number of windows from there on
-    located = source.mapInArrow(_piece_rows(length, True), "hash long, content long, doc long, check long, spot long")
-    hits = saved(located.join(repeated, "hash", "left_semi"), "repeat_hits")
-
+def _first_pieces(texts: DataFrame, hits: DataFrame, length: int, single: bool) -> DataFrame:
+    """The first piece of each content in ``hits`` with its text; with ``single``, one row for each of its windows."""
     firsts = hits.groupBy("hash", "content").agg(F.min(F.struct("doc", "check", "spot")).alias("at"))
     wanted = firsts.groupBy("at.doc", "at.check").agg(F.collect_set(F.struct("hash", "at.spot")).alias("wanted"))
 
@@ -209,20 +200,46 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                 data = text.as_py()
                 for run in runs.as_py():
                     place, windows = run["spot"] >> 8, run["spot"] & 255
-                    rows.append((run["hash"], doc, check, place, data[place : place + windows + length - 1]))
+                    if single:
+                        rows += [(run["hash"], doc, check, i, data[i : i + length]) for i in range(place, place + windows)]
+                    else:
+                        rows.append((run["hash"], doc, check, place, data[place : place + windows + length - 1]))
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["hash", "doc", "check", "place", "piece"])
 
-    # both joins read the texts from one shuffle, so they must ask for the same columns
+    # all joins read the texts from one shuffle, so they must ask for the same columns
     sent = texts.join(wanted.hint("shuffle_hash"), ["doc", "check"])
-    sent = sent.mapInArrow(send, "hash long, doc long, check long, place long, piece binary")
+    return sent.mapInArrow(send, "hash long, doc long, check long, place long, piece binary")
+
+
+def without_repeats(docs: DataFrame, length: int = LENGTH, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+    """Remove from each text every byte in a ``length``-byte string that also starts earlier.
+
+    ``docs`` has ``doc_id`` and ``text``.  Earlier means a smaller ``doc_id``
+    (null comes first) or an earlier start in the same document.  Returns
+    ``(doc_id, kept binary, n_bytes, n_spans)``.  Rows that agree in id and text
+    are one document and get equal results; of other rows with one id, the
+    order is fixed by a hash of the text.
+    """
+    texts = _named_texts(docs)
+    source = texts.where(F.octet_length("text") >= length)
+    counts = source.mapInArrow(_piece_rows(length, False), "hash long, n int")
+    repeated = counts.groupBy("hash").agg(F.sum("n").alias("n")).where("n > 1").select("hash", (F.col("n") > shard_pieces).alias("crowded"))
+    # a spot is a place and, in its last 8 bits, the number of windows from there on
+    located = source.mapInArrow(_piece_rows(length, True), "hash long, content long, doc long, check long, spot long")
+    hits = saved(located.join(repeated, "hash"), "repeat_hits")
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "hash", BATCH_PIECES):
             yield first_windows(table, length)
 
-    kept = sent.repartition("hash").sortWithinPartitions("hash").mapInArrow(sort_shard, "doc long, check long, spot long")
+    shards = _first_pieces(texts, hits.where("not crowded"), length, single=False).repartition("hash").sortWithinPartitions("hash")
+    windows = _first_pieces(texts, hits.where("crowded"), length, single=True)
+    firsts = windows.groupBy("piece").agg(F.min(F.struct("doc", "check", "place")).alias("at"))
+    kept = shards.mapInArrow(sort_shard, "doc long, check long, spot long").union(
+        firsts.select("at.doc", "at.check", F.shiftleft("at.place", 8).bitwiseOR(F.lit(1)))
+    )
     runs = hits.select("doc", "check", F.lit(True).alias("hit"), "spot").union(kept.select("doc", "check", F.lit(False), "spot"))
     runs = runs.groupBy("doc", "check").agg(F.collect_set(F.struct("hit", "spot")).alias("runs"))
 

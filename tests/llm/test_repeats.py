@@ -37,11 +37,11 @@ def texts():
     ]
 
 
-@pytest.mark.parametrize("length", [100, 64])
-def test_matches_direct_search(spark, length):
+@pytest.mark.parametrize("length,shard_pieces", [(100, 20_000), (64, 20_000), (100, 2), (64, 0)])
+def test_matches_direct_search(spark, length, shard_pieces):
     rows = texts()
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
-    got = [(r.doc_id, bytes(r.kept), r.n_bytes, r.n_spans) for r in without_repeats(docs, length).collect()]
+    got = [(r.doc_id, bytes(r.kept), r.n_bytes, r.n_spans) for r in without_repeats(docs, length, shard_pieces).collect()]
     assert sorted(got, key=repr) == expected(rows, length)
 
 
