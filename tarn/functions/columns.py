@@ -56,18 +56,29 @@ def epoch_to_utc_day(c: Column | str) -> Column:
     return F.timestamp_seconds(col - F.pmod(col, F.lit(SECONDS_PER_DAY)))
 
 
+def whole_json(c: Column | str) -> Column:
+    """JSON text that holds exactly one value; other text becomes ``{``, which no parser accepts.
+
+    Spark's JSON functions read the first value of a text and ignore what
+    follows it.  As the only element of an array, a valid text still parses.
+    """
+    col = F.col(c) if isinstance(c, str) else c
+    single = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    return F.when(single, col).when(col.isNotNull(), F.lit("{"))
+
+
 def parse_profile(c: Column | str) -> Column:
     """Parse profile JSON text into :data:`PROFILE_SCHEMA`.
 
     NULL text gives NULL; text that is not valid JSON gives a struct of NULLs;
     keys match case-sensitively and extra keys are ignored.
     """
-    return F.from_json(F.col(c) if isinstance(c, str) else c, PROFILE_SCHEMA)
+    return F.from_json(whole_json(c), PROFILE_SCHEMA)
 
 
 def parse_profile_with_sample_schema(c: Column | str, sample: str = SAMPLE_PROFILE) -> Column:
     """Parse profile JSON with the schema Spark infers from one sample document."""
-    return F.from_json(F.col(c) if isinstance(c, str) else c, F.schema_of_json(F.lit(sample)))
+    return F.from_json(whole_json(c), F.schema_of_json(F.lit(sample)))
 
 
 def rating_value(c: Column | str) -> Column:

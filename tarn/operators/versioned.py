@@ -319,6 +319,15 @@ class VersionedTable:
         t._commit(operation, files, df.schema, n, rows=n)
         return t
 
+    @classmethod
+    def create_or_replace(cls, df: DataFrame, root: str) -> "VersionedTable":
+        """Create a table of ``df``'s rows, or let them and their schema replace those of the table at ``root``."""
+        t = cls(df.sparkSession, root)
+        if not t.exists():
+            return cls.create_from(df, root)
+        t.overwrite(df, operation="replace", replace_schema=True)
+        return t
+
     def append(self, df: DataFrame, operation: str = "insert", txn: dict | None = None, **params) -> Manifest:
         """Add ``df``'s rows (schema must match); returns the new version."""
         cur = self.manifest()

@@ -19,8 +19,8 @@ from tarn.functions.columns import (
     parse_profile_with_sample_schema,
 )
 from tarn.functions.sql_functions import email_domain_url_query, email_site_type_query
-from tarn.session import new_work_dir, read_table, unique_name
-from tarn.sources.tables import replace_table
+from tarn.operators.versioned import VersionedTable
+from tarn.session import read_table, stored_table_dir, unique_name
 
 ORDER_COLUMNS = ["order_id", "order_timestamp", "customer_id", "quantity", "books", "landed_file"]
 
@@ -155,8 +155,7 @@ FROM l JOIN book_catalog c ON l.book.book_id = c.book_id
 def customer_book_pivot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quantity of each best seller per customer; the result replaces a stored table."""
     pivot = pivot_best_sellers(read_table(spark, sf_dir, "book_orders"), read_table(spark, sf_dir, "book_catalog"))
-    name = unique_name("customer_book_pivot")
-    return replace_table(pivot, name, f"{new_work_dir(spark, 'tables')}/{name}")
+    return VersionedTable.create_or_replace(pivot, stored_table_dir(spark, "customer_book_pivot")).read()
 
 
 CUSTOMER_BOOK_PIVOT_SQL = (

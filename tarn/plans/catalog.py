@@ -68,11 +68,17 @@ def managed_external_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def book_views(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A stored, a temporary and a global temporary view over the catalog."""
+    """A stored, a temporary and a global temporary view over the catalog.
+
+    They are made in a schema and a session of their own, so that views of the
+    same names in the caller's session stay as they are.
+    """
+    schema = unique_name("views")
+    session, other = spark.newSession(), spark.newSession()
     catalog_path = table_path(sf_dir, "book_catalog")
     src = f"parquet.`{catalog_path}`"
     defs = [
-        ("cs_books", "stored", f"CREATE OR REPLACE VIEW cs_books AS SELECT * FROM {src} WHERE category = 'Computer Science'"),
+        ("cs_books", "stored", f"CREATE VIEW {schema}.cs_books AS SELECT * FROM {src} WHERE category = 'Computer Science'"),
         ("book_categories", "temporary", f"CREATE OR REPLACE TEMP VIEW book_categories AS SELECT DISTINCT category FROM {src}"),
         (
             "priced_books",
@@ -80,18 +86,17 @@ def book_views(spark: SparkSession, sf_dir: str) -> DataFrame:
             f"CREATE OR REPLACE GLOBAL TEMP VIEW priced_books AS SELECT * FROM {src} WHERE price > 30 ORDER BY price DESC",
         ),
     ]
-    qualified = {"cs_books": "cs_books", "book_categories": "book_categories", "priced_books": "global_temp.priced_books"}
+    qualified = {"cs_books": f"{schema}.cs_books", "book_categories": "book_categories", "priced_books": "global_temp.priced_books"}
     out = []
     try:
+        session.sql(f"CREATE SCHEMA {schema} LOCATION {quote_str(new_work_dir(spark, schema))}")
         for _, _, ddl in defs:
-            spark.sql(ddl)
-        listed = {r["tableName"] for r in spark.sql("SHOW TABLES").collect()}
-        listed |= {r["tableName"] for r in spark.sql("SHOW TABLES IN global_temp").collect()}
-        other = spark.newSession()
+            session.sql(ddl)
+        listed = {r["tableName"] for place in (schema, "global_temp") for r in session.sql(f"SHOW TABLES IN {place}").collect()}
         for name, kind, _ in defs:
             if name not in listed:
                 raise RuntimeError(f"view {name} is not listed")
-            count = spark.table(qualified[name]).count()
+            count = session.table(qualified[name]).count()
             try:
                 other.table(qualified[name]).limit(1).collect()
                 visible = True
@@ -99,9 +104,9 @@ def book_views(spark: SparkSession, sf_dir: str) -> DataFrame:
                 visible = False
             out.append((name, kind, count, visible))
     finally:
-        spark.sql("DROP VIEW IF EXISTS cs_books")
-        spark.sql("DROP VIEW IF EXISTS book_categories")
-        spark.sql("DROP VIEW IF EXISTS global_temp.priced_books")
+        session.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
+        session.sql("DROP VIEW IF EXISTS book_categories")
+        session.sql("DROP VIEW IF EXISTS global_temp.priced_books")
     return spark.createDataFrame(out, "view_name string, view_kind string, row_count bigint, visible_elsewhere boolean")
 
 
@@ -165,8 +170,10 @@ def csv_table_append_refresh(spark: SparkSession, name: str, folder: str, column
     from tarn.sources.files import append_csv, create_csv_table
 
     table = create_csv_table(spark, name, folder, columns_ddl)
-    table.count()  # lists and caches the folder's files
+    before = table.count()  # lists and caches the folder's files
     append_csv(more, folder)
+    if spark.table(name).count() != before:
+        raise RuntimeError("the table shows new files before its refresh")
     spark.catalog.refreshTable(name)
     refreshed = spark.table(name).count()
     spark.sql(f"DROP TABLE {name}")

@@ -14,7 +14,7 @@ from tarn.functions.columns import epoch_to_timestamp
 from tarn.operators.cdc import apply_changes
 from tarn.operators.merge import merge
 from tarn.operators.versioned import VersionedTable
-from tarn.session import new_work_dir, read_table
+from tarn.session import new_work_dir, read_table, stored_table_dir
 from tarn.streaming.live_tables import CONTROL_COLUMNS, author_counts, book_sales, country_daily, title_totals
 from tarn.streaming.medallion import clean_orders, customer_names, utc_day
 
@@ -125,13 +125,15 @@ def cleaned_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def cn_daily_customer_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily books per customer in China, recomputed from all cleaned orders."""
-    return country_daily(cleaned_orders(spark, sf_dir), "China")
+    """Daily books per customer in China; the stored table is recomputed from all cleaned orders."""
+    daily = country_daily(cleaned_orders(spark, sf_dir), "China")
+    return VersionedTable.create_or_replace(daily, stored_table_dir(spark, "cn_daily_customer_books")).read()
 
 
 def fr_daily_customer_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily books per customer in France, recomputed from all cleaned orders."""
-    return country_daily(cleaned_orders(spark, sf_dir), "France")
+    """Daily books per customer in France; the stored table is recomputed from all cleaned orders."""
+    daily = country_daily(cleaned_orders(spark, sf_dir), "France")
+    return VersionedTable.create_or_replace(daily, stored_table_dir(spark, "fr_daily_customer_books")).read()
 
 
 def country_daily_books(spark: SparkSession, sf_dir: str) -> DataFrame:

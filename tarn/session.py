@@ -45,6 +45,11 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/tarn/{unique_name(label)}"
 
 
+def stored_table_dir(spark: SparkSession, name: str) -> str:
+    """The folder under the work root of a table that each run of its job replaces."""
+    return f"{work_root(spark)}/tarn/tables/{name}"
+
+
 def table_path(sf_dir: str, name: str) -> str:
     """Location of a named Parquet table inside a data folder."""
     return f"{sf_dir.rstrip('/')}/{name}.parquet"

@@ -18,16 +18,6 @@ def quote_str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def replace_table(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Create or fully replace table ``name`` (rows and schema) stored at ``path``.
-
-    The same as ``CREATE OR REPLACE TABLE name AS query`` for a file table: the
-    previous rows and schema are dropped and the query's result takes their place.
-    """
-    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
 def insert_into(df: DataFrame, name: str, overwrite: bool = False) -> DataFrame:
     """``INSERT [OVERWRITE] INTO name query``: columns by position, schema enforced.
 

@@ -185,7 +185,7 @@ def test_csv_to_parquet_twice_doubles_rows(spark, tmp_dir):
 
 
 def test_silver_stream_equals_batch_across_restarts(spark, tmp_dir):
-    from tarn.streaming.medallion import enrich_silver, refresh_silver
+    from tarn.streaming.medallion import enrich_silver, refresh_gold, refresh_silver, stream_folder
 
     # made-up customers: one truncated profile, one without names
     customers = spark.createDataFrame(
@@ -201,13 +201,20 @@ def test_silver_stream_equals_batch_across_restarts(spark, tmp_dir):
         ("5", 7, None, 3, None, "02.json"),
         ("6", 9, "C1", 0, [], "02.json"),
         ("7", 9, "C1", None, [], "02.json"),
+        ("8", 9, "C1", 5, [], "02.json"),
     ]
     df = spark.createDataFrame(orders, ORDERS_SCHEMA)
     src, silver, ckpt = f"{tmp_dir}/bronze", f"{tmp_dir}/silver", f"{tmp_dir}/ckpt"
+    gold = VersionedTable(spark, f"{tmp_dir}/gold")
     for f in ["01.json", "02.json"]:
         df.filter(F.col("landed_file") == f).coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(ORDERS_SCHEMA).parquet(src)
         refresh_silver(spark, stream, customers, silver, ckpt)
+        refresh_gold(spark, stream_folder(spark, silver), gold, f"{tmp_dir}/gold_ckpt")
+    refresh_gold(spark, stream_folder(spark, silver), gold, f"{tmp_dir}/gold_ckpt")  # nothing new
     want = sorted(map(repr, enrich_silver(df, customers).collect()))
     assert sorted(map(repr, spark.read.parquet(silver).collect())) == want
-    assert len(want) == 4
+    assert len(want) == 5
+    days = [(r.customer_id, r.f_name, r.order_date and int(r.order_date.timestamp()), r.books_counts) for r in gold.read().collect()]
+    # the late order 8 adds to the first day
+    assert sorted(days, key=repr) == [("C1", "Ana", 0, 9), ("C2", None, 86400, 1), ("C3", None, None, 1)]

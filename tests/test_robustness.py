@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from tarn.functions.columns import parse_profile, parse_profile_with_sample_schema
 from tarn.operators.cdc import ChangeState
 from tarn.operators.layout import zorder_value
 from tarn.operators.merge import merge
@@ -78,6 +79,21 @@ def test_change_tables_survive_rewrites(spark, tmp_dir, monkeypatch, rewrite):
     assert (state.buckets > 4) == (rewrite == "grow")
 
 
+def test_tables_are_replaced_with_their_columns(spark, tmp_dir):
+    VersionedTable.create_or_replace(people(spark, [(1, "a", 1.0)]), f"{tmp_dir}/t")
+    table = VersionedTable.create_or_replace(spark.range(3), f"{tmp_dir}/t")
+    assert sorted(r.id for r in table.read().collect()) == [0, 1, 2] and table.read(0).columns == ["id", "name", "salary"]
+
+
+def test_text_after_a_profile_makes_it_invalid(spark):
+    # made-up profiles
+    texts = ['{"first_name": "Ana"}', ' {"first_name": "Ana"} ', '{"first_name": "Ana"} x', '{"first_name": "Ana"}, {}', '{"first_name"', "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, profile string").orderBy("i")
+    for parse in (parse_profile, parse_profile_with_sample_schema):
+        names = [r.p and r.p.first_name for r in rows.select(parse("profile").alias("p")).collect()]
+        assert names == ["Ana", "Ana", None, None, None, None, None]
+
+
 def test_interleaved_values_stay_positive(spark):
     names = [f"c{i}" for i in range(70)]
     rows = spark.createDataFrame([[float(n)] * 70 for n in range(4)], names)
