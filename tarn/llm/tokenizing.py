@@ -30,9 +30,9 @@ from tarn.session import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words with their pieces, and pairs of pieces, that a worker remembers; a word takes about 200 bytes.
-MEMORY = 700_000
+MEMORY = 500_000
 #: Characters of text that are split into words at once, and of new words that are indexed at once.
-BATCH_CHARS, INDEX_CHARS = 4_000_000, 200_000
+BATCH_CHARS, INDEX_CHARS = 1_000_000, 200_000
 
 
 class Pieces:
