@@ -35,6 +35,8 @@ SENSITIVE_WORDS = (
 )
 SENSITIVE = re.compile("|".join(w.decode() for w in SENSITIVE_WORDS), re.ASCII | re.IGNORECASE)
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]{16,}")
+#: Names and values of a candidate such as ``name=value``; only at its end does "=" belong to a value, as padding.
+PART = re.compile(r"[^=]+(?:=+$)?")
 #: A sensitive word stands in so many characters before a candidate, and this much text beside it primes the compressor.
 REACH = 40
 CONTEXT = 400
@@ -82,7 +84,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if any(w in lower for w in SENSITIVE_WORDS):
         known = sorted((start, end) for _, start, end in found)
         starts, furthest = [s for s, _ in known], list(accumulate((e for _, e in known), max))
-        for m in CANDIDATE.finditer(text):
+        for m in (part for c in CANDIDATE.finditer(text) for part in PART.finditer(text, *c.span())):
             before = bisect_left(starts, m.end())
             if before and furthest[before - 1] > m.start() or not SENSITIVE.search(text, max(0, m.start() - REACH), m.start()):
                 continue
