@@ -33,14 +33,20 @@ BLOCKS = {
 #: Blocks that can hold an article; only these are scored.
 CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 #: Elements that are never part of an article.
-SIDE = {"aside", "button", "dialog", "footer", "form", "head", "header", "menu", "nav", "select", "svg"} | RAW
-#: Words in class, id or role that mark an element as something beside the article.
+SIDE = {"aside", "button", "dialog", "footer", "head", "header", "menu", "nav", "select", "svg"} | RAW
+#: Whole names in class, id or role, without a number at their end, that mark an element as something beside the article.
 SIDE_NAMES = {
-    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
-    "cookie", "cookies", "disqus", "footer", "header", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "notices",
-    "popup", "promo", "recommended", "related", "replies", "share", "sharing", "sidebar", "social", "sponsor", "sponsored",
-    "subscribe", "widget",
+    "ad", "ad-banner", "ad-container", "ad-slot", "ad-wrapper", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb",
+    "breadcrumbs", "consent", "cookie", "cookie-banner", "cookie-consent", "cookie-notice", "cookies", "footer", "header", "main-menu",
+    "main-nav", "main-navigation", "menu", "nav", "nav-links", "nav-menu", "navbar", "navigation", "newsletter", "newsletter-signup",
+    "notice", "notices", "popup", "post-navigation", "promo", "recommended", "related", "related-articles", "related-posts", "share",
+    "share-buttons", "sharing", "sidebar", "site-footer", "site-header", "site-navigation", "social", "social-links", "social-share",
+    "sponsor", "sponsored", "subscribe", "widget", "widget-area",
 }
+#: Names of readers' comments, which can be longer than the article and consist of article elements themselves.
+COMMENT_NAMES = {"comment", "comment-list", "comment-respond", "comments", "comments-area", "disqus", "replies"}
+#: Elements that are never beside the article because of their names.
+PAGE_PARTS = {"html", "body", "article", "main"}
 #: Blocks that end an open block of the same kind, whose end tag may be left out.
 CLOSED_BY = {
     "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
@@ -49,8 +55,8 @@ HOST = r"://([^/?#]*)"
 
 
 def names_of(attributes: str) -> list[str]:
-    """Words of the class, id and role attributes in lower case."""
-    return re.findall(r"[a-z]+", " ".join("".join(m) for m in NAMES.findall(attributes)).lower()) if attributes else []
+    """Names in the class, id and role attributes in lower case."""
+    return " ".join("".join(m) for m in NAMES.findall(attributes)).lower().split() if attributes else []
 
 
 def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -58,9 +64,17 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
 
     A path names the containers from the outermost to this one, each as its
     tag and the letters of its class.  Text beside the article is left out.
+    Whether a block with a side name, or a form, is beside the article shows
+    only at the end of the page, as it may be a wrapper around the article.
     """
     found: list[tuple[tuple[str, ...], str, int]] = []
-    open_tags: list[tuple[str, bool, tuple[str, ...]]] = []  # tag, beside the article, paths
+    open_tags: list[tuple[str, bool, tuple[str, ...], tuple[int, ...], int]] = []  # tag, beside the article, paths, doubtful blocks, article
+    around: list[tuple[int, ...]] = []  # the doubtful blocks around each text block
+    within: list[int] = []  # the article of each text block, or -1
+    articles: list[tuple[int, ...]] = []  # the doubtful blocks around each article
+    wrappers: set[int] = set()
+    has_main = False
+    doubtful = 0
     parts: list[str] = []
     linked = 0
     at = 0
@@ -69,12 +83,15 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            found.append((open_tags[-1][2] if open_tags else (), text, linked))
+            paths, marks, article = open_tags[-1][2:] if open_tags else ((), (), -1)
+            found.append((paths, text, linked))
+            around.append(marks)
+            within.append(article)
         parts.clear()
         linked = 0
 
     def close(depth: int) -> None:
-        if any(tag in BLOCKS for tag, _, _ in open_tags[depth:]):
+        if any(tag in BLOCKS for tag, *_ in open_tags[depth:]):
             flush()
         del open_tags[depth:]
 
@@ -83,7 +100,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         piece = page[at : token.start() if token else len(page)]
         if piece and not (open_tags and open_tags[-1][1]):
             parts.append(piece)
-            if any(tag == "a" for tag, _, _ in open_tags[-4:]):
+            if any(tag == "a" for tag, *_ in open_tags[-4:]):
                 linked += len(piece)
         if not token:
             break
@@ -94,7 +111,7 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         tag = tag.lower()
         if ending:
             depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if depth is not None and (tag in BLOCKS or tag in SIDE or not any(t in BLOCKS for t, _, _ in open_tags[depth + 1 :])):
+            if depth is not None and (tag in BLOCKS or tag in SIDE or not any(t in BLOCKS for t, *_ in open_tags[depth + 1 :])):
                 close(depth)
             continue
         if tag in VOID:
@@ -112,18 +129,44 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
                     break
                 if name in CONTAINERS or name in ("ul", "ol", "dl", "table"):
                     break
-        beside, paths = open_tags[-1][1:] if open_tags else (False, ())
+        beside, paths, marks, article = open_tags[-1][1:] if open_tags else (False, (), (), -1)
         names = names_of(attributes)
-        beside = beside or tag in SIDE or (tag not in ("html", "body", "article", "main") and not SIDE_NAMES.isdisjoint(names))
+        whole = {name.rstrip("-_0123456789") for name in names} if tag not in PAGE_PARTS else set()
+        named = tag == "form" or not SIDE_NAMES.isdisjoint(whole)
+        beside = beside or tag in SIDE or not COMMENT_NAMES.isdisjoint(whole) or (named and tag not in BLOCKS)
+        if named and not beside:
+            marks = (*marks, doubtful)
+            doubtful += 1
+        if tag == "main" and not beside:
+            has_main = True
+            wrappers.update(marks)
+        if tag == "article" and not beside and article < 0:
+            article = len(articles)
+            articles.append(marks)
         if tag in CONTAINERS:
-            step = ".".join([tag, *names])
+            step = ".".join([tag, *re.findall("[a-z]+", " ".join(names))])
             paths = (*paths, f"{paths[-1]}>{step}" if paths else step)
         if tag in RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
-        open_tags.append((tag, beside, paths))
+        open_tags.append((tag, beside, paths, marks, article))
     flush()
-    return found
+    if not doubtful:
+        return found
+    sizes = [len(text) - min(linked, len(text)) for _, text, linked in found]
+    if articles:
+        lengths = [0] * len(articles)
+        for article, size in zip(within, sizes):
+            if article >= 0:
+                lengths[article] += size
+        wrappers.update(articles[lengths.index(max(lengths))])
+    elif not has_main:
+        held = [0] * doubtful
+        for marks, size in zip(around, sizes):
+            for mark in marks:
+                held[mark] += size
+        wrappers.update(mark for mark, size in enumerate(held) if 2 * size > sum(sizes))
+    return [block for block, marks in zip(found, around) if wrappers.issuperset(marks)]
 
 
 def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str | None, int]:
