@@ -1,18 +1,19 @@
 """Main text of web pages by paths that a host's pages agree on.
 
-Pages of one host share a template.  Each page scores its containers by the
-text they hold outside links; the pages of a host vote for the generalised
-tag-and-class path of their best container; then every page is read again at
-the path that won.
+Pages of one host share a template.  Each page looks for the container that
+holds all its text, apart from links and from text that most pages of the host
+repeat; the pages of a host vote for the generalised tag-and-class path of that
+container; then every page is read again at the path that won.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,6 +53,10 @@ CLOSED_BY = {
     "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
 }
 HOST = r"://([^/?#]*)"
+#: Text repeats on a host if more than half of its different pages hold it, and at least so many.
+MIN_REPEATS = 3
+#: A container around the winner takes its place if it has at least this share of the winner's votes.
+OUTER_SHARE = 0.1
 
 
 def names_of(attributes: str) -> list[str]:
@@ -169,21 +174,34 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     return [block for block, marks in zip(found, around) if wrappers.issuperset(marks)]
 
 
-def best_path(found: list[tuple[tuple[str, ...], str, int]]) -> tuple[str | None, int]:
-    """The innermost container with most of the page's text outside links, and the characters of that text.
+def outline(found: list[tuple[tuple[str, ...], str, int]]) -> list[tuple[str, int, int]]:
+    """For each text block that is not mostly links: its innermost path, a hash of its text and its characters outside links."""
+    return [
+        (paths[-1] if paths else "", xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) >> 1, len(text) - linked)
+        for paths, text, linked in found
+        if len(text) > 2 * linked
+    ]
 
-    A container passes the vote on to one inside it that holds at least three
-    quarters of its text.
+
+def best_path(lines: list[tuple[str, int, int]], repeated: Collection[int] = ()) -> tuple[str | None, int]:
+    """The innermost container that holds all lines of an outline but repeated ones, and the characters of its lines.
+
+    Repeated lines count as well if the container would hold less than half of
+    the text without them, as on pages that are near copies of each other.
     """
-    scores: dict[str, int] = {}
-    for paths, text, linked in found:
-        for path in paths:
-            scores[path] = scores.get(path, 0) + max(0, len(text) - 2 * linked)
-    best, score = None, 0
-    for path, own in scores.items():  # outer containers come before inner ones
-        if best is None or (own >= 0.75 * score and path.startswith(best + ">")):
-            best, score = path, own
-    return best, score
+    total = sum(size for *_, size in lines)
+    for chosen in ([line for line in lines if line[1] not in repeated], lines):
+        steps = [path.split(">") for path in {path for path, *_ in chosen}]
+        shared = []
+        for level in zip(*steps):
+            if len(set(level)) > 1:
+                break
+            shared.append(level[0])
+        best = ">".join(shared)
+        held = sum(size for path, _, size in lines if f"{path}>".startswith(f"{best}>"))
+        if best and 2 * held >= total:
+            return best, held
+    return None, total
 
 
 def text_at(page: str | None, path: str | None) -> str:
@@ -191,22 +209,35 @@ def text_at(page: str | None, path: str | None) -> str:
     found = blocks(page or "")
     inside = [text for paths, text, _ in found if path in paths]
     if not inside:
-        own, _ = best_path(found)
+        own, _ = best_path(outline(found))
         inside = [text for paths, text, _ in found if own is None or own in paths]
     return "\n".join(inside)
 
 
-def page_votes(page: str | Column) -> Column:
-    """A struct ``(path, score)`` with the best container of a page column."""
+def page_outline(page: str | Column) -> Column:
+    """The :func:`outline` of a page column."""
+    kind = pa.list_(pa.struct([("path", pa.string()), ("text", pa.int64()), ("size", pa.int64())]))
 
-    @F.arrow_udf("struct<path: string, score: long>")
-    def vote(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("array<struct<path: string, text: long, size: long>>")
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for pages in batches:
-            rows = [best_path(blocks(p.as_py() or "")) for p in pages]
+            yield pa.array([[dict(zip(("path", "text", "size"), x)) for x in outline(blocks(p.as_py() or ""))] for p in pages], kind)
+
+    return read(page)
+
+
+def page_votes(lines: str | Column, repeated: str | Column) -> Column:
+    """A struct ``(path, score)`` with the best container for a column of outlines and one of repeated hashes."""
+
+    @F.arrow_udf("struct<path: string, score: long>")
+    def vote(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for outlines, hashes in batches:
+            pairs = zip(outlines.to_pylist(), hashes.to_pylist())
+            rows = [best_path([(x["path"], x["text"], x["size"]) for x in o], set(h or ())) for o, h in pairs]
             columns = [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.int64())]
             yield pa.StructArray.from_arrays(columns, ["path", "score"])
 
-    return vote(page)
+    return vote(lines, repeated)
 
 
 def page_text(page: str | Column, path: str | Column) -> Column:
@@ -224,12 +255,21 @@ def host_paths(pages: DataFrame) -> DataFrame:
     """The winning path ``(host, path)`` of each host for rows ``(host, html)``.
 
     Each page has one vote; of paths with equally many votes the one with more
-    text wins, then the first by name.
+    text wins, then the first by name.  If enough pages have text of their own
+    around the winner, the container that holds this as well takes its place.
     """
-    votes = pages.select("host", page_votes("html").alias("vote")).where("vote.path is not null")
+    outlines = saved(pages.select("host", F.xxhash64("html").alias("page"), page_outline("html").alias("lines")), "page_outlines")
+    sizes = outlines.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    sizes = small_side(saved(sizes.where(F.col("pages") >= MIN_REPEATS), "host_pages"))
+    texts = outlines.select("host", "page", F.explode("lines.text").alias("text")).distinct().groupBy("host", "text").agg(F.count("*").alias("n"))
+    repeated = texts.where(F.col("n") >= MIN_REPEATS).join(sizes, "host").where("2 * n > pages")
+    repeated = small_side(saved(repeated.groupBy("host").agg(F.collect_list("text").alias("repeated")), "host_repeats"))
+    votes = outlines.join(repeated, "host", "left").select("host", page_votes("lines", "repeated").alias("vote")).where("vote.path is not null")
     counts = votes.groupBy("host", "vote.path").agg(F.count("*").alias("votes"), F.sum("vote.score").alias("score"))
     first = Window.partitionBy("host").orderBy(F.desc("votes"), F.desc("score"), "path")
-    return counts.withColumn("place", F.row_number().over(first)).where("place = 1").select("host", "path")
+    counts = counts.withColumn("top", F.first(F.struct("path", "votes")).over(first))
+    outer = F.col("top.path").startswith(F.concat("path", F.lit(">"))) & (F.col("votes") >= OUTER_SHARE * F.col("top.votes"))
+    return counts.where((F.col("path") == F.col("top.path")) | outer).groupBy("host").agg(F.min_by("path", F.length("path")).alias("path"))
 
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
