@@ -26,7 +26,7 @@ SAMPLE = 10_000
 TARGET_RECALL = 0.9999
 #: Vectors per cell to aim at, and the largest codebook of one half.
 PER_CELL, MAX_CODES = 50, 512
-#: Vectors at home in one cell that a task compares at once; larger cells are split.
+#: Visitors of a cell, and vectors at home in it, that a task compares at once; larger cells are split into pairs of blocks.
 BLOCK = 20_000
 
 
@@ -112,7 +112,7 @@ def unit(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def link_cell(cell: dict[str, np.ndarray], vectors: np.ndarray, seen: list[list[int]], min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Links between the vectors that visit a cell and those at home in it.
+    """Links between the vectors marked as visitors of a cell and those marked as residents, which are at home in it.
 
     Returns for each row the copies linked to it and the first row of its
     connected set.  A pair that also meets in the visitor's home cell is
@@ -127,12 +127,14 @@ def link_cell(cell: dict[str, np.ndarray], vectors: np.ndarray, seen: list[list[
         for other in seen[row]:
             if other in place:
                 meets_there[i, place[other]] = True
+    visitors = np.flatnonzero(cell["visitor"])
     step = max(1, 4_000_000 // max(1, len(at_home)))
-    for low in range(0, len(vectors), step):
-        near = vectors[low : low + step] @ vectors[at_home].T >= min_cosine
+    for low in range(0, len(visitors), step):
+        near = vectors[visitors[low : low + step]] @ vectors[at_home].T >= min_cosine
         q, d = np.nonzero(near)
-        other = at_home[d] != q + low
-        q, d = q[other] + low, d[other]
+        q = visitors[q + low]
+        other = at_home[d] != q
+        q, d = q[other], d[other]
         np.add.at(counts, q, cell["copies"][at_home[d]])
         once = ~meets_there[d, home_of[q]]
         np.add.at(counts, at_home[d[once]], cell["copies"][q[once]])
@@ -170,21 +172,25 @@ def _links(vectors: DataFrame, index, min_cosine: float) -> DataFrame:
 
     schema = "node long, part string, embedding array<float>, copies long, cells array<long>"
     placed = saved(vectors.select("node", "part", F.col("embedding").cast("array<float>"), "copies").mapInArrow(visit, schema), "vector_cells")
-    home = F.element_at("cells", 1)
-    large = placed.groupBy("part", home.alias("cell")).count().where(F.col("count") > BLOCK)
-    large = small_side(saved(large.select("part", "cell", F.ceil(F.col("count") / BLOCK).alias("slices")), "vector_cells_large"))
-    visits = placed.withColumn("home", home).withColumn("cell", F.explode("cells")).join(large, ["part", "cell"], "left")
-    visits = visits.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("slices", F.lit(1).cast("long")) - 1)))
-    own_slice = F.pmod("node", F.coalesce("slices", F.lit(1).cast("long")))
+    large = placed.select("part", F.explode("cells").alias("cell")).groupBy("part", "cell").count().where(F.col("count") > BLOCK)
+    large = small_side(saved(large.select("part", "cell", F.ceil(F.col("count") / BLOCK).alias("blocks")), "vector_cells_large"))
+    visits = placed.withColumn("home", F.element_at("cells", 1)).withColumn("cell", F.explode("cells")).join(large, ["part", "cell"], "left")
+    visits = visits.withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long"))).withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+    # each block of visitors meets each block of residents in a task of its own
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    as_visitor = F.transform(every, lambda i: F.struct(F.col("own").alias("visitors"), i.alias("residents")))
+    as_resident = F.transform(every, lambda i: F.struct(i.alias("visitors"), F.col("own").alias("residents")))
+    at_home = F.col("cell") == F.col("home")
+    visits = visits.withColumn("pair", F.explode(F.when(at_home, F.array_union(as_visitor, as_resident)).otherwise(as_visitor)))
     visits = visits.select(
-        F.xxhash64("part", "cell", "slice").alias("key"), "node", "embedding", "copies", "home", "cells",
-        ((F.col("cell") == F.col("home")) & (F.col("slice") == own_slice)).alias("resident"),
+        F.xxhash64("part", "cell", "pair").alias("key"), "node", "embedding", "copies", "home", "cells",
+        (F.col("pair.visitors") == F.col("own")).alias("visitor"), (at_home & (F.col("pair.residents") == F.col("own"))).alias("resident"),
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "key", 20_000):
             vectors, keys = unit(table["embedding"]), table["key"].to_numpy()
-            columns = {c: table[c].to_numpy() for c in ("node", "copies", "home", "resident")}
+            columns = {c: table[c].to_numpy() for c in ("node", "copies", "home", "visitor", "resident")}
             seen = table["cells"].to_pylist()
             cuts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
             parts = []

@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tarn.llm import simhash
+from tarn.llm import embeddings, simhash
 from tarn.llm.common import components
 from tarn.llm.embeddings import vector_near_duplicates
 from tarn.llm.mixing import document_mix, mixed
@@ -108,6 +108,26 @@ def test_embeddings_match_all_pairs(spark, sf_odd, tmp_dir):
     assert len(links) > 100 and Counter(map(tuple, vector_near_duplicates(spark, tmp_dir).collect())) == want
 
 
+def test_no_task_compares_more_than_two_blocks(spark, monkeypatch, tmp_dir):
+    random_ = np.random.default_rng(5)
+    near = random_.normal(size=16) + random_.normal(size=(600, 16)) * 0.1
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    near = near.astype(np.float32)
+    rows = [(n, v.tolist(), 1) for n, v in enumerate(near)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").write.parquet(f"{tmp_dir}/embeddings.parquet")
+    want = sorted(map(tuple, vector_near_duplicates(spark, tmp_dir).collect()))
+    monkeypatch.setattr(embeddings, "BLOCK", 50)
+    compare = embeddings.link_cell
+
+    def small_only(cell, vectors, *rest):
+        assert len(vectors) <= 200, "blocks of about 50 visitors and 50 residents"
+        return compare(cell, vectors, *rest)
+
+    monkeypatch.setattr(embeddings, "link_cell", small_only)
+    assert sum(n for _, n, *_ in want) > 300_000
+    assert sorted(map(tuple, vector_near_duplicates(spark, tmp_dir).collect())) == want
+
+
 def test_mix_reaches_targets(spark, sf_odd):
     rows = document_mix(spark, sf_odd).collect()
     taken, largest = defaultdict(int), defaultdict(int)
