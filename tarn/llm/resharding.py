@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarn.llm.common import saved, small_side, table
-from tarn.session import read_table
+from tarn.session import new_work_dir, read_table
 
 SHARDS = 16
 #: Blocks of each old shard whose sizes are summed before documents are placed.
@@ -117,12 +117,13 @@ def reshard(docs: DataFrame, capacities: Callable[[int], Sequence[int]], order:
 def rewrite_affected(docs: DataFrame, shards: DataFrame, key: str, folder: str) -> list[int]:
     """Write the shards that gain or lose rows, one folder ``shard=N`` each, and return their numbers.
 
-    ``shards`` holds a unique ``key`` with ``old_shard`` and ``shard``.  Files
-    of other shards need no change.
+    ``shards`` holds a unique ``key`` with ``old_shard``, ``shard`` and other
+    columns to write beside those of ``docs``.  Files of other shards need no
+    change.
     """
     moved = shards.where("old_shard <> shard")
     changed = sorted({r[0] for side in ("old_shard", "shard") for r in moved.select(side).distinct().collect()})
-    part = shards.where(F.col("shard").isin(changed)).select(F.col(key), "shard")
+    part = shards.where(F.col("shard").isin(changed))
     docs.join(part, key).write.partitionBy("shard").parquet(folder)
     return changed
 
@@ -133,16 +134,24 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     In the old layout equal texts lie together, so a text with many copies
     fills its shard; copies stay together as far as the capacities allow.  Null
     texts count as empty.  Rows that agree in id and text are interchangeable.
+    The shards that change are written with all columns of their documents, and
+    sizes and checksums come from the written texts.
     """
     text = F.coalesce("text", F.lit(""))
-    docs = read_table(spark, sf_dir, "documents").select(
-        "doc_id",
-        (F.octet_length(text).cast("long") + 1).alias("size"),
-        F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(SHARDS)).cast("int").alias("old_shard"),
-    )
-    moved = reshard(saved(docs, "reshard"), lambda total: near_equal(total, SHARDS), ["doc_id", "text_crc32"])
-    return moved.select(
+    size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32")
+    # ids can repeat, places in the table's files cannot
+    docs = read_table(spark, sf_dir, "documents").select(F.struct("_metadata.file_path", "_metadata.row_index").alias("place"), "*")
+    sized = docs.select("place", "doc_id", size, checksum, F.pmod(F.xxhash64(text), F.lit(SHARDS)).cast("int").alias("old_shard"))
+    moved = reshard(saved(sized, "reshard"), lambda total: near_equal(total, SHARDS), ["doc_id", "text_crc32"])
+    moved = saved(moved, "reshard_plan")
+    folder = new_work_dir(spark, "shards")
+    plan = moved.select("place", "old_shard", "shard", "slot")
+    changed = rewrite_affected(docs, plan, "place", folder)
+    written = spark.read.schema(docs.join(plan, "place").schema).parquet(folder)
+    columns = ["doc_id", "size", "text_crc32", "shard", "slot", "old_shard"]
+    rows = written.select("doc_id", size, checksum, "shard", "slot", "old_shard")
+    rows = rows.union(moved.where(~F.col("shard").isin(changed)).select(*columns))
+    return rows.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
         "old_shard",
     )

@@ -1,6 +1,7 @@
 """SimHash and embedding groups against all pairs, and shares of shards and sources."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tarn.llm import embeddings, simhash
+from tarn.llm import embeddings, resharding, simhash
 from tarn.llm.common import components
 from tarn.llm.embeddings import vector_near_duplicates
 from tarn.llm.mixing import document_mix, mixed
@@ -159,6 +160,25 @@ def test_transfers_are_cheapest():
         cheapest_transfers([5], [4])
 
 
+def test_changed_shards_are_written_with_their_texts(spark, sf_odd, monkeypatch):
+    folders = []
+
+    def noted(docs, shards, key, folder):
+        folders.append(folder)
+        return rewrite_affected(docs, shards, key, folder)
+
+    monkeypatch.setattr(resharding, "rewrite_affected", noted)
+    rows = document_shards(spark, sf_odd).collect()
+    changed = {n for r in rows if r.old_shard != r.shard for n in (r.old_shard, r.shard)}
+    docs = spark.read.parquet(f"{sf_odd}/documents.parquet")
+    written = spark.read.parquet(folders[0])
+    want = Counter((r.shard, r.slot, r.doc_id, r.text_crc32) for r in rows if r.shard in changed)
+    assert changed and Counter((r.shard, r.slot, r.doc_id, zlib.crc32((r.text or "").encode())) for r in written.collect()) == want
+    assert set(docs.columns) <= set(written.columns)
+    if len(changed) == 16:
+        assert Counter(map(tuple, written.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
+
+
 def test_shards(spark, sf_odd, tmp_dir):
     rows = document_shards(spark, sf_odd).collect()
     docs = spark.read.parquet(f"{sf_odd}/documents.parquet").collect()
