@@ -20,7 +20,9 @@ from tarn.llm.common import free_name
 from tarn.session import read_table
 
 #: From so many bytes on, the compressed share of the bytes (zstandard, level 3) must lie between the two limits.
-BANDS = ((0, 0.0, 99.0), (128, 0.45, 1.05), (512, 0.40, 0.80), (2048, 0.33, 0.70), (8192, 0.28, 0.66))
+BANDS = ((0, 0.0, 99.0), (128, 0.45, 0.90), (192, 0.45, 0.82), (256, 0.45, 0.79), (512, 0.40, 0.80), (2048, 0.33, 0.70), (8192, 0.28, 0.66))
+#: Below so many bytes, the upper limit holds for the compressed bytes without those that every zstandard frame has.
+SHORT_BYTES, FRAME_BYTES = 512, 9
 CHUNK_BYTES = 4096
 #: A document fails if more than this share of its chunks is out of band.
 MAX_BAD_CHUNKS = 0.25
@@ -36,7 +38,7 @@ REPORT = (
 def in_band(ratio: float, size: int) -> bool:
     """Whether a compressed share fits text of ``size`` bytes."""
     low, high = next((low, high) for start, low, high in reversed(BANDS) if size >= start)
-    return low <= ratio <= high
+    return low <= ratio <= high + (FRAME_BYTES / size if 0 < size < SHORT_BYTES else 0)
 
 
 def repeated_words(words: list[bytes]) -> int:
