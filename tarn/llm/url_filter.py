@@ -1,6 +1,7 @@
 """URL filter: host rules first, then a weighted vocabulary found with Aho-Corasick.
 
-A URL is blocked by a single strict term or by several different soft ones.
+A URL is blocked by a single strict term or by several different soft ones,
+wherever they stand in it; rules look at host and path only.
 Terms count only as whole words, so that place names or longer words that
 contain one are left alone.
 """
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -106,7 +108,7 @@ def judge_url(
             for url in urls.to_pylist():
                 host, path = split_url(url)
                 rule = rule_for(host, path, by_host)
-                n_strict, n_soft = count_terms((host + path).translate(_LOWER), automaton)
+                n_strict, n_soft = count_terms(unquote(url or "").translate(_LOWER), automaton)
                 verdict = verdicts[rule] if rule else "block" if n_strict or n_soft >= min_soft else "allow"
                 rows.append((host, path, rule, verdict, n_strict, n_soft))
             columns = list(zip(*rows)) or [()] * 6
@@ -121,8 +123,8 @@ def judge_url(
 def page_url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page by its URL.
 
-    A null URL, or one without ``://``, has an empty host and path, meets no
-    rule and no term, and is allowed.
+    A null URL, or one without ``://``, has an empty host and path and meets no
+    rule; terms count in the whole URL.
     """
     pages = read_table(spark, sf_dir, "pages")
     return pages.select("page_id", judge_url("url").alias("u")).select("page_id", "u.*")
