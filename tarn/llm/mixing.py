@@ -1,7 +1,7 @@
 """Mix sources to target weights with weighted sampling without replacement.
 
-Every document draws a key ``u ** (1 / weight)`` from a hash of its own content,
-so that good documents tend to come first and reruns agree.  A source whose
+Every document draws an exponential key, scaled by its quality weight, from a
+hash of its own content, so that good documents tend to come first and reruns agree.  A source whose
 target is larger than itself is taken whole as often as it fits; for the rest,
 its documents are taken in key order until their words reach the target.
 """
@@ -15,12 +15,14 @@ from tarn.llm.common import free_name, saved, small_side
 from tarn.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Characters that are rare in prose.
+SYMBOL = "[#*$%&|<>]"
 #: Source weights by the order of the sources' names, repeating.
 WEIGHTS = (5, 2, 1)
 #: No source is taken more often than this.
 MAX_REPEATS = 3
-#: Ranges of the key that are summed before any document is sorted.
-RANGES = 4096
+#: Ranges that are summed before any document is sorted: so many while the key grows e-fold, whatever the weights.
+RANGES = 1024
 
 
 def word_count(text: str | Column) -> Column:
@@ -29,15 +31,22 @@ def word_count(text: str | Column) -> Column:
 
 
 def document_weight(text: Column, size: Column) -> Column:
-    """1 for documents whose mean word length is plausible for prose, else a quarter."""
-    mean = (F.length(text) - size + 1) / size
-    return F.when(mean.between(3, 10), 1.0).otherwise(0.25)
+    """A weight from 0.01 to 1: less for odd word lengths, many symbols and repeated lines.
+
+    ``size`` is the number of words.  Null and blank texts have a weight too, but no words to take.
+    """
+    words = F.greatest(size, F.lit(1))
+    lines = F.split(text, "\n")
+    shape = F.when(((F.length(text) - size + 1) / words).between(3, 10), 1.0).otherwise(0.25)
+    symbols = 1 / (1 + 10 * F.regexp_count(text, F.lit(SYMBOL)) / words)
+    fresh = F.size(F.array_distinct(lines)) / F.greatest(F.size(lines), F.lit(1))
+    return F.greatest(F.coalesce(shape * symbols * fresh, F.lit(0.01)), F.lit(0.01))
 
 
 def draw(weight: Column, *content: str | Column) -> Column:
-    """A key in (0, 1): a uniform number from the hash of ``content``, raised to ``1 / weight``."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(*content), 11) + 0.5) / float(1 << 53)
-    return F.pow(uniform, 1 / weight)
+    """A key below 0, the highest first: the logarithm of a uniform number from the hash of ``content``, over ``weight``."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(*content), 12) + 0.5) / float(1 << 52)
+    return F.log(uniform) / weight
 
 
 def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
@@ -46,7 +55,8 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_r
     Sources share the total by weight.  A share above ``max_repeats`` times
     the source stops there, and the others take the excess by weight.  Sorted
     by size over weight, the stopped sources come first, so running sums find
-    the level of the others without repetition.
+    the level of the others without repetition.  All sources are sorted in one
+    task, one short row each; documents never are.
     """
     by_name = Window.orderBy(F.col("source").isNull(), F.encode("source", "UTF-8"))
     every = Window.partitionBy()
@@ -73,7 +83,7 @@ def cut_keys(docs: DataFrame, targets: DataFrame) -> DataFrame:
     targets = targets.withColumn("passes", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
     targets = targets.withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
     targets = small_side(saved(targets, "mix_targets"))
-    docs = docs.where("size > 0").withColumn("range", F.floor((1 - F.col("key")) * RANGES))
+    docs = docs.where("size > 0").withColumn("range", F.floor(F.log(-F.col("key")) * RANGES))
 
     sums = docs.groupBy("source", "range").agg(F.sum("size").alias("size"))
     sums = sums.withColumn("upto", F.sum("size").over(Window.partitionBy("source").orderBy("range")))
@@ -81,7 +91,7 @@ def cut_keys(docs: DataFrame, targets: DataFrame) -> DataFrame:
     edge = small_side(saved(edge.select("docs.source", "range", "rest", (F.col("upto") - F.col("size")).alias("before")), "mix_edges"))
 
     near = docs.alias("docs").join(edge.alias("t"), within & (F.col("docs.range") == F.col("t.range")))
-    near = near.select("docs.source", "size", "key", "before", "rest", (1 - (F.col("docs.range") + 1) / RANGES).alias("end"))
+    near = near.select("docs.source", "size", "key", "before", "rest", (-F.exp((F.col("docs.range") + 1) / RANGES)).alias("end"))
     upto = F.col("before") + F.sum("size").over(Window.partitionBy("source").orderBy(F.desc("key")))
     # a document stays out if leaving it out brings the sum nearer to the target
     near = near.withColumn("upto", upto).groupBy("source").agg(
@@ -89,7 +99,7 @@ def cut_keys(docs: DataFrame, targets: DataFrame) -> DataFrame:
     )
     last = near.select(F.col("source").alias("cut_source"), F.coalesce("out", "end").alias("cut"))
     joined = targets.join(last, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-    return joined.select("source", "source_size", "target", "passes", F.coalesce("cut", F.lit(1.0)).alias("cut"))
+    return joined.select("source", "source_size", "target", "passes", F.coalesce("cut", F.lit(0.0)).alias("cut"))
 
 
 def mixed(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -2,22 +2,22 @@
 
 Old shard sizes and new capacities make a transport problem over the shards.
 Its cheapest flow says how many bytes go from each old shard to each new one.
-Documents of a shard lie in a fixed order, and each transfer takes one run of
-that order, so most documents stay where they are.
+Groups of equal documents lie in a fixed order in their shard, and each transfer
+takes one run of that order, so most documents stay where they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarn.llm.common import saved, small_side, table
+from tarn.llm.common import free_name, saved, small_side, table
 from tarn.session import new_work_dir, read_table
 
 SHARDS = 16
-#: Blocks of each old shard whose sizes are summed before documents are placed.
+#: Blocks of a shard whose sizes are summed before their rows are put in order.
 BLOCKS = 1024
 
 
@@ -68,90 +68,140 @@ def near_equal(total: int, shards: int) -> list[int]:
     return [total // shards + (i < total % shards) for i in range(shards)]
 
 
-def reshard(docs: DataFrame, capacities: Callable[[int], Sequence[int]], order: Sequence[str | Column]) -> DataFrame:
-    """Give every row of ``docs`` a new ``shard`` and a gapless ``slot`` in it.
+def even_room(room: Sequence[int], needed: int) -> list[int]:
+    """Lower the room of all shards alike until they hold ``needed`` bytes in total; overfull shards have none."""
+    room = [max(r, 0) for r in room]
+    spare = sum(room) - needed
+    for rank, j in enumerate(sorted(range(len(room)), key=room.__getitem__)):
+        cut = min(room[j], -(-spare // (len(room) - rank)))
+        room[j] -= cut
+        spare -= cut
+    return room
+
+
+def place_parts(parts: Sequence[tuple[int, int]], room: list[int]) -> list[int]:
+    """A shard for each large part ``(old shard, bytes)``, taken out of ``room``: its own if it fits there, else the emptiest."""
+    shards = [0] * len(parts)
+    for i in sorted(range(len(parts)), key=lambda i: -parts[i][1]):
+        old, size = parts[i]
+        shards[i] = old if old < len(room) and room[old] >= size else room.index(max(room))
+        room[shards[i]] -= size
+    return shards
+
 
-    ``docs`` is a saved table with ``old_shard`` (from 0) and ``size``;
-    ``capacities`` maps the total size to the new shards' capacities.  Only
-    the sizes of shards and transfers reach the driver.  A document on a
-    border goes where its first byte belongs.
+def transfer_runs(sizes: dict[int, int], room: Sequence[int]) -> list[tuple[int, int, int, int]]:
+    """Cut the bytes of each old shard into runs ``(old, new, low, high)`` by the cheapest flow; what stays comes first."""
+    transfers = cheapest_transfers([sizes.get(i, 0) for i in range(max(sizes, default=-1) + 1)], room)
+    runs, at = [], {}
+    for old, new in sorted(transfers, key=lambda pair: (pair[0], pair[0] != pair[1], pair[1])):
+        low = at.get(old, 0)
+        at[old] = low + transfers[old, new]
+        runs.append((old, new, low, at[old]))
+    return runs
+
+
+def group_places(groups: DataFrame, unit: Sequence[str], room: Sequence[int]) -> DataFrame:
+    """A new shard for every group ``(*unit, bytes)``: groups lie in order of size, and each goes where its middle belongs.
+
+    Large groups come first, so the borders between shards fall among small ones.
     """
-    spark = docs.sparkSession
-    blocked = docs.withColumn("block", F.pmod(F.xxhash64(*order), F.lit(BLOCKS)))
-    sums = blocked.groupBy("old_shard", "block").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    earlier = Window.partitionBy("old_shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = saved(
-        sums.select(
-            "old_shard", "block", "bytes",
-            F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("first_byte"),
-            F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first_row"),
-        ),
-        "reshard_blocks",
+    sizes = {r["old_shard"]: r["bytes"] for r in groups.groupBy("old_shard").agg(F.sum("bytes").alias("bytes")).collect()}
+    runs = transfer_runs(sizes, even_room(room, sum(sizes.values())))
+    runs_table = F.broadcast(table(groups.sparkSession, runs, "run_shard int, shard int, low long, high long"))
+    cell = ["old_shard", "tier", "block"]
+    groups = groups.withColumn("tier", -F.floor(F.log2("bytes"))).withColumn("block", F.pmod(F.xxhash64(*unit), F.lit(BLOCKS)))
+    earlier = Window.partitionBy("old_shard").orderBy("tier", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = groups.groupBy(*cell).agg(F.sum("bytes").alias("held"))
+    starts = small_side(saved(starts.select(*cell, F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("start")), "reshard_blocks"))
+    within = Window.partitionBy(*cell).orderBy(*unit)
+    middle = F.col("start") + F.sum("bytes").over(within) - F.ceil(F.col("bytes") / 2)
+    groups = groups.join(starts, cell).withColumn("middle", middle)
+    return groups.join(runs_table, (F.col("old_shard") == F.col("run_shard")) & F.col("middle").between(F.col("low"), F.col("high") - 1)).select(
+        *unit, "shard"
     )
-    sizes = {r["old_shard"]: r["bytes"] for r in starts.groupBy("old_shard").agg(F.sum("bytes").alias("bytes")).collect()}
-    old_sizes = [sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)]
-    transfers = cheapest_transfers(old_sizes, capacities(sum(old_sizes)))
-
-    runs = []
-    for old in range(len(old_sizes)):
-        at = 0
-        for new in sorted((j for i, j in transfers if i == old), key=lambda j: (j != old, j)):  # what stays comes first
-            runs.append((old, new, at, at + transfers[old, new]))
-            at = runs[-1][3]
-    runs_table = F.broadcast(table(spark, runs, "run_shard int, shard int, low long, high long"))
-
-    within = Window.partitionBy("old_shard", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    placed = blocked.withColumn("byte", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    placed = placed.withColumn("row", F.count("*").over(within)).join(small_side(starts.drop("bytes")), ["old_shard", "block"])
-    placed = placed.withColumn("byte", F.col("byte") + F.col("first_byte")).withColumn("row", F.col("row") + F.col("first_row"))
-    placed = placed.join(runs_table, (F.col("old_shard") == F.col("run_shard")) & F.col("byte").between(F.col("low"), F.col("high") - 1))
-    placed = saved(placed.select(*docs.columns, "shard", "row"), "reshard_rows")
-
-    pieces = placed.groupBy("shard", "old_shard").agg(F.min("row").alias("first"), F.count("*").alias("rows"))
-    earlier = Window.partitionBy("shard").orderBy("old_shard").rowsBetween(Window.unboundedPreceding, -1)
-    offset = (F.coalesce(F.sum("rows").over(earlier), F.lit(0)) - F.col("first")).alias("offset")
-    pieces = F.broadcast(pieces.select("shard", "old_shard", offset))
-    return placed.join(pieces, ["shard", "old_shard"]).withColumn("slot", F.col("row") + F.col("offset")).drop("row", "offset")
-
-
-def rewrite_affected(docs: DataFrame, shards: DataFrame, key: str, folder: str) -> list[int]:
+
+
+def with_slots(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a ``slot`` to rows with a ``shard``: gapless from 0 in each shard, numbered block by block."""
+    blocked = saved(rows.withColumn("block", F.pmod(F.xxhash64(*order), F.lit(BLOCKS))), "reshard_rows")
+    earlier = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    counts = blocked.groupBy("shard", "block").agg(F.count("*").alias("rows"))
+    counts = F.broadcast(counts.select("shard", "block", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("first")))  # BLOCKS per shard
+    number = F.row_number().over(Window.partitionBy("shard", "block").orderBy(*order))
+    return blocked.join(counts, ["shard", "block"]).withColumn("slot", F.col("first") + number - 1).drop("block", "first")
+
+
+def reshard(docs: DataFrame, capacities: Callable[[int], Sequence[int]], group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Give every row of ``docs`` a new ``shard`` and a gapless ``slot`` in it.
+
+    ``docs`` is a saved table with ``old_shard`` (from 0), ``size`` above 0,
+    the columns ``group`` and the columns ``order``, which tell rows apart;
+    ``capacities`` maps the total size to the new shards' capacities.  Rows of
+    a shard that agree in ``group`` stay together unless they are more than a
+    new shard holds.  Groups with over an eighth of a shard's bytes or rows,
+    at most sixteen per shard, are placed one by one; the cheapest flow moves
+    the rest.  Only their sizes reach the driver.
+    """
+    unit = ["old_shard", *group]
+    groups = saved(docs.groupBy(*unit).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows")), "reshard_groups")
+    total, count = groups.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    room = list(capacities(total))
+    is_large = (F.col("bytes") * 8 * len(room) > total) | (F.col("rows") * 8 * len(room) > count)
+    smallest = max(min(room), 1)
+    # pieces are dealt by hash, so they vary in size; a quarter more of them than needed leaves room for that
+    pieces = F.when(F.col("bytes") <= smallest, 1).otherwise(F.ceil(F.col("bytes") * 1.25 / smallest))
+    large = groups.where(is_large).select(*unit, pieces.cast("long").alias("pieces"))
+    marked = docs.join(F.broadcast(large), unit, "left").withColumn("piece", F.pmod(F.xxhash64(*order), "pieces")).drop("pieces")
+    parts = marked.where("piece is not null").groupBy(*unit, "piece").agg(F.sum("size").alias("bytes")).orderBy(*unit, "piece")
+    rows = parts.collect()
+    shards = place_parts([(r["old_shard"], r["bytes"]) for r in rows], room)
+    schema = parts.drop("bytes").withColumn("shard", F.lit(0)).schema
+    placed = docs.sparkSession.createDataFrame([(*r[:-1], shard) for r, shard in zip(rows, shards)], schema)
+    small = group_places(groups.where(~is_large), unit, room)
+    alone = marked.where("piece is not null").join(F.broadcast(placed), [*unit, "piece"])
+    together = marked.where("piece is null").join(small, unit)
+    return with_slots(alone.unionByName(together).select(*docs.columns, "shard"), order)
+
+
+def rewrite_affected(docs: DataFrame, shards: DataFrame, key: str, folder: str, shard: str = "shard") -> list[int]:
     """Write the shards that gain or lose rows, one folder ``shard=N`` each, and return their numbers.
 
-    ``shards`` holds a unique ``key`` with ``old_shard``, ``shard`` and other
-    columns to write beside those of ``docs``.  Files of other shards need no
-    change.
+    ``shards`` holds a unique ``key`` with ``old_shard``, the column ``shard``
+    and others to write beside those of ``docs``.  Files of other shards need
+    no change.
     """
-    moved = shards.where("old_shard <> shard")
-    changed = sorted({r[0] for side in ("old_shard", "shard") for r in moved.select(side).distinct().collect()})
-    part = shards.where(F.col("shard").isin(changed))
-    docs.join(part, key).write.partitionBy("shard").parquet(folder)
+    moved = shards.where(F.col("old_shard") != F.col(shard))
+    changed = sorted({r[0] for side in ("old_shard", shard) for r in moved.select(side).distinct().collect()})
+    part = shards.where(F.col(shard).isin(changed))
+    docs.join(part.drop("old_shard"), key).write.partitionBy(shard).parquet(folder)
     return changed
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Move all documents from shards by text hash to shards of near equal bytes.
 
-    In the old layout equal texts lie together, so a text with many copies
-    fills its shard; copies stay together as far as the capacities allow.  Null
-    texts count as empty.  Rows that agree in id and text are interchangeable.
-    The shards that change are written with all columns of their documents, and
-    sizes and checksums come from the written texts.
+    Equal texts stay together unless their copies exceed a shard.  Null texts
+    count as empty; an empty table gives no rows.  Rows may repeat, and the
+    table may have further columns of any name.  The shards that change are
+    written with all columns of their documents, and sizes and checksums come
+    from the written texts.
     """
+    docs = read_table(spark, sf_dir, "documents")
     text = F.coalesce("text", F.lit(""))
     size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32")
     # ids can repeat, places in the table's files cannot
-    docs = read_table(spark, sf_dir, "documents").select(F.struct("_metadata.file_path", "_metadata.row_index").alias("place"), "*")
-    sized = docs.select("place", "doc_id", size, checksum, F.pmod(F.xxhash64(text), F.lit(SHARDS)).cast("int").alias("old_shard"))
-    moved = reshard(saved(sized, "reshard"), lambda total: near_equal(total, SHARDS), ["doc_id", "text_crc32"])
-    moved = saved(moved, "reshard_plan")
-    folder = new_work_dir(spark, "shards")
-    plan = moved.select("place", "old_shard", "shard", "slot")
-    changed = rewrite_affected(docs, plan, "place", folder)
-    written = spark.read.schema(docs.join(plan, "place").schema).parquet(folder)
-    columns = ["doc_id", "size", "text_crc32", "shard", "slot", "old_shard"]
-    rows = written.select("doc_id", size, checksum, "shard", "slot", "old_shard")
-    rows = rows.union(moved.where(~F.col("shard").isin(changed)).select(*columns))
-    return rows.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
-        "old_shard",
+    key, shard, slot = (free_name(docs, stem) for stem in ("place", "shard", "slot"))
+    docs = docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(key))
+    text_hash = F.xxhash64(text)
+    sized = docs.select(
+        F.col(key).alias("place"), "doc_id", size, checksum, text_hash.alias("text_hash"), F.pmod(text_hash, F.lit(SHARDS)).cast("int").alias("old_shard")
     )
+    moved = reshard(saved(sized, "reshard"), lambda total: near_equal(total, SHARDS), ["text_hash", "size", "text_crc32"], ["place"])
+    moved = saved(moved.drop("text_hash"), "reshard_plan")
+    folder = new_work_dir(spark, "shards")
+    plan = moved.select(F.col("place").alias(key), "old_shard", F.col("shard").alias(shard), F.col("slot").alias(slot))
+    changed = rewrite_affected(docs, plan, key, folder, shard)
+    written = spark.read.schema(docs.join(plan.drop("old_shard"), key).schema).parquet(folder)
+    rows = written.select("doc_id", size, checksum, F.col(shard).alias("shard"), F.col(slot).alias("slot"))
+    rows = rows.union(moved.where(~F.col("shard").isin(changed)).select("doc_id", "size", "text_crc32", "shard", "slot"))
+    return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

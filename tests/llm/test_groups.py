@@ -160,25 +160,55 @@ def test_transfers_are_cheapest():
         cheapest_transfers([5], [4])
 
 
-def test_changed_shards_are_written_with_their_texts(spark, sf_odd, monkeypatch):
-    folders = []
+def test_changed_shards_are_written_with_their_texts(spark, sf_odd, monkeypatch, tmp_dir):
+    folders, changed = [], []
 
-    def noted(docs, shards, key, folder):
-        folders.append(folder)
-        return rewrite_affected(docs, shards, key, folder)
+    def noted(docs, shards, key, folder, shard):
+        folders.append((folder, key, shard))
+        changed.extend(rewrite_affected(docs, shards, key, folder, shard))
+        return changed
 
     monkeypatch.setattr(resharding, "rewrite_affected", noted)
-    rows = document_shards(spark, sf_odd).collect()
-    changed = {n for r in rows if r.old_shard != r.shard for n in (r.old_shard, r.shard)}
-    docs = spark.read.parquet(f"{sf_odd}/documents.parquet")
-    written = spark.read.parquet(folders[0])
-    want = Counter((r.shard, r.slot, r.doc_id, r.text_crc32) for r in rows if r.shard in changed)
-    assert changed and Counter((r.shard, r.slot, r.doc_id, zlib.crc32((r.text or "").encode())) for r in written.collect()) == want
-    assert set(docs.columns) <= set(written.columns)
+    docs = spark.read.parquet(f"{sf_odd}/documents.parquet").withColumn("shard", F.lit("x")).withColumn("Place", F.lit(3)).withColumn("slot", F.lit(None).cast("int"))
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    rows = document_shards(spark, tmp_dir).collect()
+    (folder, key, shard), = folders
+    written = spark.read.parquet(folder)
+    want = Counter((r.shard, r.doc_id, r.text_crc32) for r in rows if r.shard in changed)
+    assert changed and Counter((r[shard], r.doc_id, zlib.crc32((r.text or "").encode())) for r in written.collect()) == want
+    assert set(docs.columns) <= set(written.columns) and key == "Place_".lower() and shard == "shard_"
     if len(changed) == 16:
         assert Counter(map(tuple, written.select(docs.columns).collect())) == Counter(map(tuple, docs.collect()))
 
 
+@pytest.mark.parametrize("copies", [0, 40, 4000])
+def test_equal_texts_share_a_shard_unless_they_exceed_it(spark, sf_odd, tmp_dir, copies):
+    docs = spark.read.parquet(f"{sf_odd}/documents.parquet")
+    hot = spark.range(copies).select(F.col("id").alias("doc_id"), F.repeat(F.lit("same words "), 50).alias("text"))
+    docs.unionByName(hot, allowMissingColumns=True).write.parquet(f"{tmp_dir}/documents.parquet")
+    texts, sizes = defaultdict(set), Counter()
+    for r in document_shards(spark, tmp_dir).collect():
+        texts[r.size, r.text_crc32].add(r.shard)
+        sizes[r.shard] += r.size
+    spread = [shards for shards in texts.values() if len(shards) > 1]
+    assert len(spread) == (copies * 551 > sum(sizes.values()) / 16)
+    assert max(sizes.values()) - min(sizes.values()) < sum(sizes.values()) / 16 / 50  # within two per cent of a shard
+
+
+def test_no_documents(spark, sf_odd, tmp_dir):
+    spark.read.parquet(f"{sf_odd}/documents.parquet").where("false").write.parquet(f"{tmp_dir}/documents.parquet")
+    assert document_shards(spark, tmp_dir).count() == document_mix(spark, tmp_dir).count() == 0
+
+
+def test_mix_with_blank_texts(spark, tmp_dir):
+    rows = [(1, "one two three", "a"), (2, "", "a"), (3, " \n ", "b"), (4, None, "b"), (5, "x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    docs.write.parquet(f"{tmp_dir}/documents.parquet")
+    got = {r.doc_id: (r.size, r.source_size, r.taken) for r in document_mix(spark, tmp_dir).collect()}
+    assert got[2] == (0, 3, 0) and got[3] == got[4] == (0, 0, 0) and got[1][:2] == (3, 3) and got[5][:2] == (1, 1)
+    assert {r.doc_id for r in mixed(docs).collect()} <= {1, 5}
+
+
 def test_shards(spark, sf_odd, tmp_dir):
     rows = document_shards(spark, sf_odd).collect()
     docs = spark.read.parquet(f"{sf_odd}/documents.parquet").collect()
@@ -187,7 +217,7 @@ def test_shards(spark, sf_odd, tmp_dir):
     for r in rows:
         sizes[r.shard] += r.size
         slots[r.shard].append(r.slot)
-    assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= 2 * max(r.size for r in rows)
+    assert sorted(sizes) == list(range(16)) and max(sizes.values()) - min(sizes.values()) <= max(r.size for r in rows)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     plan = spark.createDataFrame([(1, 0, 0), (2, 0, 1), (3, 2, 2)], "id long, old_shard int, shard int")
     texts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, text string")
