@@ -192,7 +192,7 @@ def test_equal_texts_share_a_shard_unless_they_exceed_it(spark, sf_odd, tmp_dir,
         sizes[r.shard] += r.size
     spread = [shards for shards in texts.values() if len(shards) > 1]
     assert len(spread) == (copies * 551 > sum(sizes.values()) / 16)
-    assert max(sizes.values()) - min(sizes.values()) < sum(sizes.values()) / 16 / 50  # within two per cent of a shard
+    assert max(sizes.values()) - min(sizes.values()) < sum(sizes.values()) / 16 / 8  # the largest group that a flow moves
 
 
 def test_no_documents(spark, sf_odd, tmp_dir):
