@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 SECONDS_PER_DAY = 86400
 
@@ -56,6 +56,16 @@ def epoch_to_utc_day(c: Column | str) -> Column:
     return F.timestamp_seconds(col - F.pmod(col, F.lit(SECONDS_PER_DAY)))
 
 
+def utc_instant(df: DataFrame, name: str) -> Column:
+    """Column ``name`` as an instant; a time without a zone is UTC, whatever the session's zone."""
+    time = F.col(name)
+    if not isinstance(df.schema[name].dataType, TimestampNTZType):
+        return time
+    minutes = (F.unix_date(F.to_date(time)).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
+    micros = (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
+    return F.timestamp_micros(minutes * 60_000_000 + micros)
+
+
 def whole_json(c: Column | str) -> Column:
     """JSON text that holds exactly one value; other text becomes ``{``, which no parser accepts.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 
 TABLES = [
     "book_orders", "shop_customers", "customer_updates", "book_catalog", "book_updates", "book_changes",
-    "movie_titles", "movie_links", "movie_ratings", "activity_log", "employees",
+    "movie_titles", "movie_links", "movie_ratings", "activity_log", "employees", "events",
 ]
 
 
