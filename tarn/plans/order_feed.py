@@ -129,18 +129,28 @@ SELECT * FROM versions QUALIFY count(*) OVER (PARTITION BY order_id) = 1
 """
 
 
+def counted_baskets(orders: DataFrame) -> DataFrame:
+    """Each set of books that was ordered together, in order, and the number ``n`` of such orders."""
+    lines = orders.filter("order_id IS NOT NULL").select("order_id", F.explode("books.book_id").alias("book"))
+    baskets = lines.filter("book IS NOT NULL").groupBy("order_id").agg(F.array_sort(F.collect_set("book")).alias("books"))
+    return baskets.groupBy("books").agg(F.count("*").alias("n"))
+
+
+def pairs_in_baskets(baskets: DataFrame) -> DataFrame:
+    """Pairs of books ``a`` < ``b`` and the number ``orders_both`` of orders with both."""
+    after = F.transform("books", lambda a, i: F.transform(F.slice("books", i + 2, F.size("books")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
+    return baskets.select(F.explode(F.flatten(after)).alias("pair"), "n").groupBy("pair.a", "pair.b").agg(F.sum("n").alias("orders_both"))
+
+
 def books_bought_together(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pairs of books that share orders, and how much more often than chance.
 
     Orders with the same set of books are counted first, so popular baskets
     make their pairs once.
     """
-    lines = read_table(spark, sf_dir, "book_orders").filter("order_id IS NOT NULL").select("order_id", F.explode("books.book_id").alias("book"))
-    baskets = lines.filter("book IS NOT NULL").groupBy("order_id").agg(F.array_sort(F.collect_set("book")).alias("books"))
-    baskets = baskets.groupBy("books").agg(F.count("*").alias("n"))
+    baskets = counted_baskets(read_table(spark, sf_dir, "book_orders"))
     single = baskets.select(F.explode("books").alias("book"), "n").groupBy("book").agg(F.sum("n").alias("orders"))
-    after = F.transform("books", lambda a, i: F.transform(F.slice("books", i + 2, F.size("books")), lambda b: F.struct(a.alias("a"), b.alias("b"))))
-    pairs = baskets.select(F.explode(F.flatten(after)).alias("pair"), "n").groupBy("pair.a", "pair.b").agg(F.sum("n").alias("orders_both"))
+    pairs = pairs_in_baskets(baskets)
     total = baskets.agg(F.sum("n").alias("total"))
     first, second = (single.select(F.col("book").alias(x), F.col("orders").alias(f"orders_{x}")) for x in ("a", "b"))
     lift = F.col("orders_both") * F.col("total") / (F.col("orders_a") * F.col("orders_b"))
