@@ -41,6 +41,11 @@ SAMPLE_PROFILE = (
 )
 
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+#: A finite number in decimal notation.
+NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
 def epoch_to_timestamp(c: Column | str) -> Column:
     """Epoch seconds as a timestamp (an instant; independent of the session zone)."""
     return F.timestamp_seconds(F.col(c) if isinstance(c, str) else c)
@@ -70,10 +75,14 @@ def whole_json(c: Column | str) -> Column:
     """JSON text that holds exactly one value; other text becomes ``{``, which no parser accepts.
 
     Spark's JSON functions read the first value of a text and ignore what
-    follows it.  As the only element of an array, a valid text still parses.
+    follows it, and they accept single quotes.  As the only element of an
+    array, a valid text still parses, also strictly.  Text with brackets could
+    end that array early, so it must parse as the member of an object as well.
     """
     col = F.col(c) if isinstance(c, str) else c
-    single = F.json_array_length(F.concat(F.lit("["), col, F.lit("]"))) == 1
+    element = F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>", STRICT_JSON)
+    member = F.from_json(F.concat(F.lit('{"v":'), col, F.lit("}")), "struct<v: string>", {**STRICT_JSON, "mode": "PERMISSIVE"})
+    single = (F.size(element) == 1) & (~F.contains(col, F.lit("]")) | member["v"].isNotNull())
     return F.when(single, col).when(col.isNotNull(), F.lit("{"))
 
 
@@ -92,9 +101,10 @@ def parse_profile_with_sample_schema(c: Column | str, sample: str = SAMPLE_PROFI
 
 
 def rating_value(c: Column | str) -> Column:
-    """Rating text as a double: surrounding spaces ignored, non-numbers NULL."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.trim(col).try_cast("double")
+    """Rating text as a double: surrounding spaces ignored; NULL for text that is not a finite decimal number."""
+    text = F.trim(c)
+    value = F.when(text.rlike(NUMBER), text.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def lines_with_copies(books: Column | str, min_copies: int = 2) -> Column:
