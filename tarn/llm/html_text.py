@@ -10,17 +10,21 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm.common import saved, small_side
+from tarn.llm.common import BROADCAST_ROWS, saved, small_side
 from tarn.session import read_table
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>|<[!?][^>]*>""", re.DOTALL)
+# Quotes open a value only after "="; what is open at the end of the page ends there, so no part is read twice.
+TOKEN = re.compile(
+    r"""<!--(?:.*?-->|.*)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)|<[!?][^>]*+(?:>|\Z)""", re.DOTALL
+)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: Elements whose content is text for the browser, not markup.
 RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"}
@@ -55,8 +59,10 @@ CLOSED_BY = {
 HOST = r"://([^/?#]*)"
 #: Text repeats on a host if more than half of its different pages hold it, and at least so many.
 MIN_REPEATS = 3
-#: A container around the winner takes its place if it has at least this share of the winner's votes.
-OUTER_SHARE = 0.1
+#: Containers nested deeper than this count as part of the last one.
+MAX_DEPTH = 60
+#: Links and other elements inside a block that an end tag looks back over.
+LOOK_BACK = 20
 
 
 def names_of(attributes: str) -> list[str]:
@@ -73,13 +79,14 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     only at the end of the page, as it may be a wrapper around the article.
     """
     found: list[tuple[tuple[str, ...], str, int]] = []
-    open_tags: list[tuple[str, bool, tuple[str, ...], tuple[int, ...], int]] = []  # tag, beside the article, paths, doubtful blocks, article
-    around: list[tuple[int, ...]] = []  # the doubtful blocks around each text block
+    open_tags: list[tuple[str, bool, tuple[str, ...], int, int]] = []  # tag, beside the article, paths, doubtful block, article
+    count: Counter[str] = Counter()  # open elements by tag
+    around: list[int] = []  # the innermost doubtful block around each text block, or -1
     within: list[int] = []  # the article of each text block, or -1
-    articles: list[tuple[int, ...]] = []  # the doubtful blocks around each article
+    articles: list[int] = []  # the innermost doubtful block around each article, or -1
+    parents: list[int] = []  # the doubtful block around each doubtful block, or -1
     wrappers: set[int] = set()
     has_main = False
-    doubtful = 0
     parts: list[str] = []
     linked = 0
     at = 0
@@ -88,9 +95,9 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            paths, marks, article = open_tags[-1][2:] if open_tags else ((), (), -1)
+            paths, mark, article = open_tags[-1][2:] if open_tags else ((), -1, -1)
             found.append((paths, text, linked))
-            around.append(marks)
+            around.append(mark)
             within.append(article)
         parts.clear()
         linked = 0
@@ -98,8 +105,26 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     def close(depth: int) -> None:
         if any(tag in BLOCKS for tag, *_ in open_tags[depth:]):
             flush()
+        count.subtract(tag for tag, *_ in open_tags[depth:])
         del open_tags[depth:]
 
+    def innermost(tag: str) -> int | None:
+        """The place of the open element that an end tag closes; one inside a block doesn't reach beyond the block."""
+        if not count[tag]:
+            return None
+        far = tag in BLOCKS or tag in SIDE
+        for i in range(len(open_tags) - 1, -1 if far else max(len(open_tags) - LOOK_BACK, 0) - 1, -1):
+            if open_tags[i][0] == tag:
+                return i
+            if not far and open_tags[i][0] in BLOCKS:
+                return None
+        return None
+
+    def wrap(mark: int) -> None:
+        while mark >= 0 and mark not in wrappers:
+            wrappers.add(mark)
+            mark = parents[mark]
+
     while at < len(page):
         token = TOKEN.search(page, at)
         piece = page[at : token.start() if token else len(page)]
@@ -115,8 +140,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         tag = tag.lower()
         if ending:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
-            if depth is not None and (tag in BLOCKS or tag in SIDE or not any(t in BLOCKS for t, *_ in open_tags[depth + 1 :])):
+            depth = innermost(tag)
+            if depth is not None:
                 close(depth)
             continue
         if tag in VOID:
@@ -127,36 +152,36 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         if tag in BLOCKS:
             flush()
-            for depth in range(len(open_tags) - 1, -1, -1):
-                name = open_tags[depth][0]
-                if tag in CLOSED_BY.get(name, ()):
-                    close(depth)
-                    break
-                if name in CONTAINERS or name in ("ul", "ol", "dl", "table"):
-                    break
-        beside, paths, marks, article = open_tags[-1][1:] if open_tags else (False, (), (), -1)
+            while open_tags and tag in CLOSED_BY.get(open_tags[-1][0], ()):
+                close(len(open_tags) - 1)
+        elif tag == "a" and (depth := innermost("a")) is not None:
+            close(depth)  # links don't nest
+        beside, paths, mark, article = open_tags[-1][1:] if open_tags else (False, (), -1, -1)
         names = names_of(attributes)
         whole = {name.rstrip("-_0123456789") for name in names} if tag not in PAGE_PARTS else set()
         named = tag == "form" or not SIDE_NAMES.isdisjoint(whole)
         beside = beside or tag in SIDE or not COMMENT_NAMES.isdisjoint(whole) or (named and tag not in BLOCKS)
+        if not beside and tag not in BLOCKS and tag != "a":
+            continue  # bold text and the like
         if named and not beside:
-            marks = (*marks, doubtful)
-            doubtful += 1
+            parents.append(mark)
+            mark = len(parents) - 1
         if tag == "main" and not beside:
             has_main = True
-            wrappers.update(marks)
+            wrap(mark)
         if tag == "article" and not beside and article < 0:
             article = len(articles)
-            articles.append(marks)
-        if tag in CONTAINERS:
+            articles.append(mark)
+        if tag in CONTAINERS and len(paths) < MAX_DEPTH:
             step = ".".join([tag, *re.findall("[a-z]+", " ".join(names))])
             paths = (*paths, f"{paths[-1]}>{step}" if paths else step)
         if tag in RAW:
             end = re.compile(f"</{tag}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
-        open_tags.append((tag, beside, paths, marks, article))
+        open_tags.append((tag, beside, paths, mark, article))
+        count[tag] += 1
     flush()
-    if not doubtful:
+    if not parents:
         return found
     sizes = [len(text) - min(linked, len(text)) for _, text, linked in found]
     if articles:
@@ -164,14 +189,21 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         for article, size in zip(within, sizes):
             if article >= 0:
                 lengths[article] += size
-        wrappers.update(articles[lengths.index(max(lengths))])
+        wrap(articles[lengths.index(max(lengths))])
     elif not has_main:
-        held = [0] * doubtful
-        for marks, size in zip(around, sizes):
-            for mark in marks:
+        held, total = [0] * len(parents), sum(sizes)
+        for mark, size in zip(around, sizes):
+            if mark >= 0:
                 held[mark] += size
-        wrappers.update(mark for mark, size in enumerate(held) if 2 * size > sum(sizes))
-    return [block for block, marks in zip(found, around) if wrappers.issuperset(marks)]
+        for mark in range(len(parents) - 1, -1, -1):  # inner blocks come later
+            if 2 * held[mark] > total:
+                wrap(mark)
+            if parents[mark] >= 0:
+                held[parents[mark]] += held[mark]
+    kept = []  # whether a doubtful block and all around it are wrappers of the article
+    for mark, parent in enumerate(parents):
+        kept.append(mark in wrappers and (parent < 0 or kept[parent]))
+    return [block for block, mark in zip(found, around) if mark < 0 or kept[mark]]
 
 
 def outline(found: list[tuple[tuple[str, ...], str, int]]) -> list[tuple[str, int, int]]:
@@ -204,14 +236,18 @@ def best_path(lines: list[tuple[str, int, int]], repeated: Collection[int] = ())
     return None, total
 
 
-def text_at(page: str | None, path: str | None) -> str:
-    """The text of a page at ``path``, or at its own best container if it has no such path; blocks are joined by line breaks."""
+def text_at(page: str | None, path: str | None, repeated: Collection[int] = ()) -> str:
+    """The text of a page at ``path``; blocks are joined by line breaks.
+
+    If the page has text of its own around that path, the container that
+    holds this as well takes its place; so does the page's own best container
+    if it has no such path.
+    """
     found = blocks(page or "")
-    inside = [text for paths, text, _ in found if path in paths]
-    if not inside:
-        own, _ = best_path(outline(found))
-        inside = [text for paths, text, _ in found if own is None or own in paths]
-    return "\n".join(inside)
+    own, _ = best_path(outline(found), repeated)
+    if own is None or path is None or path.startswith(f"{own}>") or not any(path in paths for paths, *_ in found):
+        path = own
+    return "\n".join([text for paths, text, _ in found if path is None or path in paths])
 
 
 def page_outline(page: str | Column) -> Column:
@@ -240,46 +276,57 @@ def page_votes(lines: str | Column, repeated: str | Column) -> Column:
     return vote(lines, repeated)
 
 
-def page_text(page: str | Column, path: str | Column) -> Column:
-    """The main text of a page column at a path column."""
+def page_text(page: str | Column, path: str | Column, repeated: str | Column) -> Column:
+    """The main text of a page column at a path column, with a column of hashes of the texts that repeat on the host."""
 
     @F.arrow_udf("string")
-    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for pages, paths in batches:
-            yield pa.array([text_at(p.as_py(), x.as_py()) for p, x in zip(pages, paths)], pa.string())
+    def read(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known: dict[tuple[int, ...], frozenset[int]] = {}
+        for pages, paths, hashes in batches:
+            texts = []
+            for page, path, own in zip(pages, paths, hashes.to_pylist()):
+                key = tuple(own or ())
+                if key not in known:
+                    known = {key: frozenset(key)}
+                texts.append(text_at(page.as_py(), path.as_py(), known[key]))
+            yield pa.array(texts, pa.string())
 
-    return read(page, path)
+    return read(page, path, repeated)
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """The winning path ``(host, path)`` of each host for rows ``(host, html)``.
+    """For rows ``(host, html)``, each host's winning path and the hashes of its repeated texts, as ``(host, path, repeated)``.
 
     Each page has one vote; of paths with equally many votes the one with more
-    text wins, then the first by name.  If enough pages have text of their own
-    around the winner, the container that holds this as well takes its place.
+    text wins, then the first by name.
     """
     outlines = saved(pages.select("host", F.xxhash64("html").alias("page"), page_outline("html").alias("lines")), "page_outlines")
     sizes = outlines.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
     sizes = small_side(saved(sizes.where(F.col("pages") >= MIN_REPEATS), "host_pages"))
     texts = outlines.select("host", "page", F.explode("lines.text").alias("text")).distinct().groupBy("host", "text").agg(F.count("*").alias("n"))
     repeated = texts.where(F.col("n") >= MIN_REPEATS).join(sizes, "host").where("2 * n > pages")
-    repeated = small_side(saved(repeated.groupBy("host").agg(F.collect_list("text").alias("repeated")), "host_repeats"))
-    votes = outlines.join(repeated, "host", "left").select("host", page_votes("lines", "repeated").alias("vote")).where("vote.path is not null")
-    counts = votes.groupBy("host", "vote.path").agg(F.count("*").alias("votes"), F.sum("vote.score").alias("score"))
-    first = Window.partitionBy("host").orderBy(F.desc("votes"), F.desc("score"), "path")
-    counts = counts.withColumn("top", F.first(F.struct("path", "votes")).over(first))
-    outer = F.col("top.path").startswith(F.concat("path", F.lit(">"))) & (F.col("votes") >= OUTER_SHARE * F.col("top.votes"))
-    return counts.where((F.col("path") == F.col("top.path")) | outer).groupBy("host").agg(F.min_by("path", F.length("path")).alias("path"))
+    repeated = saved(repeated.groupBy("host").agg(F.sort_array(F.collect_list("text")).alias("repeated")), "host_repeats")
+    votes = outlines.join(small_lists(repeated, "repeated"), "host", "left").select("host", page_votes("lines", "repeated").alias("vote"))
+    counts = votes.where("vote.path is not null").groupBy("host", "vote.path").agg(F.count("*").alias("votes"), F.sum("vote.score").alias("score"))
+    winner = F.min_by("path", F.struct(-F.col("votes"), -F.col("score"), "path")).alias("path")
+    return counts.groupBy("host").agg(winner).join(repeated, "host", "full")
+
+
+def small_lists(df: DataFrame, column: str) -> DataFrame:
+    """Mark a saved table with a list column for broadcast if its rows and list items are few, else leave it as it is."""
+    items = df.agg(F.coalesce(F.sum(F.coalesce(F.size(column), F.lit(0)) + 1), F.lit(0))).first()[0]
+    return F.broadcast(df) if items <= BROADCAST_ROWS else df
 
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every page and its length in code points.
 
     Null and empty pages have an empty text.  Pages without a host share the
-    vote of host "".
+    vote of host "".  The time for a page grows with its length, also if its
+    tags are never closed.
     """
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
     pages = pages.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")))
-    winners = small_side(saved(host_paths(pages), "host_paths"))
-    texts = pages.join(winners, "host", "left").select("page_id", "url", page_text("html", "path").alias("text"), "path")
+    winners = small_lists(saved(host_paths(pages), "host_paths"), "repeated")
+    texts = pages.join(winners, "host", "left").select("page_id", "url", page_text("html", "path", "repeated").alias("text"), "path")
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
