@@ -2,21 +2,27 @@
 
 Every word opens one window of the longest phrase length, padded where its
 piece of text ends.  Only these windows are counted; ROLLUP then sums the
-counts of all shorter phrases, which are prefixes of windows.
+counts of all shorter phrases, which are prefixes of windows.  Most windows
+occur once.  So pairs of words are counted by their hashes first, and a window
+ends as well where the next pair is too rare for any reported phrase.
 """
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarn.llm.common import saved
 from tarn.session import read_table
 
-#: Characters that no phrase crosses, and those between words.
-PIECE_END, SPACE = r"[.,;:!?\x0A-\x0D]", r"[\x20\x09]+"
+#: Characters that no phrase crosses; spaces and tabs part words.
+PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 MAX_WORDS, MIN_COUNT = 3, 10
 #: A phrase is dropped if a longer one makes up at least this percentage of its occurrences.
 COVERED = 50
@@ -24,18 +30,104 @@ COVERED = 50
 TOP = 2000
 #: Parts in which a language's phrases are ranked before the best of all parts are.
 PARTS = 64
-
-
-def windows(texts: DataFrame, max_words: int = MAX_WORDS) -> DataFrame:
-    """One row ``(lang, w1, w2, ...)`` for every word of ``(lang, text)``: the word and those after it in its piece, or ``""``."""
-    lower = F.translate("text", ascii_uppercase, ascii_lowercase)
-    pieces = texts.select("lang", F.explode(F.split(lower, PIECE_END)).alias("piece"))
-    pieces = pieces.select("lang", F.array_remove(F.split("piece", SPACE), "").alias("words"))
+#: Words of a language that a task counts at a time.
+CHUNK = 500_000
+#: Logarithm of the bits that mark frequent pairs: 16 MB at any size.  If they fill up, more rare windows are counted.
+FILTER_BITS = 27
+
+_PLAIN = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
+#: Numbers of the empty word, which pads windows, and of the end of a piece.
+_PAD, _END = 0, 1
+
+
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def numbered_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[str]]]:
+    """Words of ``(lang, text)`` rows in text order as numbers, with the words that they stand for, chunk by chunk."""
+    held: dict[str, tuple[Numbers, list[np.ndarray]]] = {}
+    sizes: Counter[str] = Counter()
+
+    def chunk(lang: str) -> tuple[str, np.ndarray, list[str]]:
+        numbers, parts = held.pop(lang)
+        del sizes[lang]
+        return lang, np.concatenate(parts), list(numbers)
+
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if not text.is_valid:
+                continue
+            if lang not in held:
+                held[lang] = Numbers({"": _PAD, "\n": _END}), []
+            numbers, parts = held[lang]
+            plain = text.as_buffer().to_pybytes().lower().translate(_PLAIN).decode()  # bytes.lower() changes only A-Z
+            words = np.array([*map(numbers.__getitem__, plain.replace("\n", " \n ").split(" ")), _END], np.int64)
+            parts.append(words[words != _PAD])
+            sizes[lang] += len(words)
+            if sizes[lang] >= CHUNK:
+                yield chunk(lang)
+    yield from map(chunk, list(held))
+
+
+def pair_codes(lang: str, words: list[str], first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of each pair of numbered words in a language."""
+    seed = xxhash.xxh32_intdigest(lang)
+    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
+    mixed = hashes[first] * np.uint64(0x9E3779B97F4A7C15) + hashes[second]
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(1)
+
+
+def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
+    """Bits that are set for the hash of every pair of words found ``min_count`` times or more."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, numbers, words in numbered_words(batches):
+            inside = (numbers[:-1] != _END) & (numbers[1:] != _END)
+            codes, counts = np.unique(pair_codes(lang, words, numbers[:-1][inside], numbers[1:][inside]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(counts.astype(np.int32))], ["code", "n"])
+
+    pairs = texts.mapInArrow(count, "code long, n int").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+    bit = F.shiftrightunsigned("code", 63 - FILTER_BITS)
+    cells = pairs.groupBy(F.shiftright(bit, 6).cast("int").alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {63 - FILTER_BITS}) & 63 as int))")).alias("bits"))
+    found = cells.toArrow()
+    bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
+    bits[found["cell"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def windows(texts: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
+    """Counted windows ``(lang, w1, w2, ..., n)`` of ``(lang, text)``: each word with those after it, padded with ``""``.
+
+    A window ends with its piece of text, and before a pair of words that is
+    found less than ``min_count`` times.  Windows are counted within chunks.
+    """
     columns = [f"w{i + 1}" for i in range(max_words)]
-    # a slice that starts later is shorter, and zipping pads it
-    later = [F.slice("words", i + 1, F.greatest(F.size("words"), F.lit(1))).alias(name) for i, name in enumerate(columns)]
-    opened = pieces.select("lang", *later).select("lang", F.inline(F.arrays_zip(*columns)))
-    return opened.select("lang", *(F.coalesce(name, F.lit("")).alias(name) for name in columns))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, min_count))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = shared.value
+        for lang, numbers, words in numbered_words(batches):
+            follow = np.append(numbers[1:], _END)
+            code = pair_codes(lang, words, numbers, follow) >> np.uint64(63 - FILTER_BITS)
+            joined = (bits[code >> np.uint64(6)] >> (code & np.uint64(63)) & np.uint64(1)).astype(bool) & (numbers != _END) & (follow != _END)
+            starts = np.flatnonzero(numbers != _END)
+            window, going = [numbers[starts]], np.ones(len(starts), bool)
+            codes = window[0]
+            for ahead in range(1, max_words):
+                going &= joined[np.minimum(starts + ahead - 1, len(numbers) - 1)]
+                window.append(np.where(going, numbers[np.minimum(starts + ahead, len(numbers) - 1)], _PAD))
+                codes = np.unique(codes, return_inverse=True)[1] * len(words) + window[-1]
+            _, place, counts = np.unique(codes, return_index=True, return_counts=True)
+            names = pa.array(words, pa.string())
+            taken = [names.take(pa.array(column[place])) for column in window]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(place), pa.string()), *taken, pa.array(counts)], ["lang", *columns, "n"])
+
+    return texts.mapInArrow(count, ", ".join(["lang string", *(f"{c} string" for c in columns), "n long"]))
 
 
 def phrase_counts(texts: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
@@ -44,7 +136,7 @@ def phrase_counts(texts: DataFrame, max_words: int = MAX_WORDS, min_count: int =
     The empty phrase, of 0 words, counts all words of a language, however few.
     """
     columns = [f"w{i + 1}" for i in range(max_words)]
-    longest = saved(windows(texts, max_words).groupBy("lang", *columns).agg(F.count("*").alias("n")), "phrase_windows")
+    longest = saved(windows(texts, max_words, min_count).groupBy("lang", *columns).agg(F.sum("n").alias("n")), "phrase_windows")
     shorter = longest.rollup("lang", *columns[:-1]).agg(F.sum("n").alias("n")).where("lang is not null").withColumn(columns[-1], F.lit(None).cast("string"))
     counts = longest.unionByName(shorter)
     padded = F.lit(False)
