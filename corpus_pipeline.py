@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-Each stage reads what the one before it has written, so a run that stops can
-go on from the last finished stage.  All stages but the last return the columns
-of ``documents``.
+Each stage reads what the one before it has written, so a lost executor costs
+only tasks of the current stage.  All stages but the last return the columns of
+``documents``; null and empty texts are dropped by the quality rules, and an
+empty table gives no rows.
 """
 
 from __future__ import annotations

@@ -15,8 +15,8 @@ from tarn.operators.cdc import apply_changes
 from tarn.operators.merge import merge
 from tarn.operators.versioned import VersionedTable
 from tarn.session import new_work_dir, read_table, stored_table_dir
-from tarn.streaming.live_tables import CONTROL_COLUMNS, author_counts, book_sales, country_daily, title_totals
-from tarn.streaming.medallion import clean_orders, customer_names, utc_day
+from tarn.streaming.live_tables import CONTROL_COLUMNS, author_counts, book_sales, title_totals
+from tarn.streaming.medallion import customer_names, utc_day
 
 CUSTOMER_COLUMNS = ["customer_id", "email", "profile", "updated"]
 BOOK_COLUMNS = ["book_id", "title", "author", "category", "price"]
@@ -119,23 +119,6 @@ FROM lines l JOIN current_books b ON l.line.book_id = b.book_id GROUP BY b.title
 """
 
 
-def cleaned_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All cleaned orders as one batch query (rule applied, customers attached)."""
-    return clean_orders(valid_orders(read_table(spark, sf_dir, "book_orders")), read_table(spark, sf_dir, "shop_customers"))
-
-
-def cn_daily_customer_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily books per customer in China; the stored table is recomputed from all cleaned orders."""
-    daily = country_daily(cleaned_orders(spark, sf_dir), "China")
-    return VersionedTable.create_or_replace(daily, stored_table_dir(spark, "cn_daily_customer_books")).read()
-
-
-def fr_daily_customer_books(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Daily books per customer in France; the stored table is recomputed from all cleaned orders."""
-    daily = country_daily(cleaned_orders(spark, sf_dir), "France")
-    return VersionedTable.create_or_replace(daily, stored_table_dir(spark, "fr_daily_customer_books")).read()
-
-
 def country_daily_books(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily books per customer for every country at once.
 
@@ -150,6 +133,21 @@ def country_daily_books(spark: SparkSession, sf_dir: str) -> DataFrame:
     return named.groupBy(*keys).agg(F.sum("quantity").alias("books_counts"))
 
 
+def _store_country(spark: SparkSession, sf_dir: str, country: str, table: str) -> DataFrame:
+    daily = country_daily_books(spark, sf_dir).where(F.col("country") == country).drop("country")
+    return VersionedTable.create_or_replace(daily, stored_table_dir(spark, table)).read()
+
+
+def cn_daily_customer_books(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily books per customer in China; the stored table is recomputed from all valid orders."""
+    return _store_country(spark, sf_dir, "China", "cn_daily_customer_books")
+
+
+def fr_daily_customer_books(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily books per customer in France; the stored table is recomputed from all valid orders."""
+    return _store_country(spark, sf_dir, "France", "fr_daily_customer_books")
+
+
 CLEANED_ORDERS_SQL = """
 SELECT o.order_id, o.quantity, o.customer_id,
        CASE WHEN json_valid(c.profile) THEN json_extract_string(c.profile, '$.first_name') END AS f_name,
