@@ -9,19 +9,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.session import new_work_dir, work_root
+from tarn.session import saved, work_root
+
+__all__ = ["components", "free_name", "join_labels", "saved", "small_side", "table", "whole_groups"]
 
 #: A side of at most this many short rows (a few dozen bytes each) may be broadcast.
 BROADCAST_ROWS = 100_000
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back, so that later steps neither redo nor lose it."""
-    path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_side(df: DataFrame) -> DataFrame:
     """Mark a saved table of short rows for broadcast if counting shows that it is small, else leave it as it is."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df

@@ -103,7 +103,10 @@ def cut_keys(docs: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def mixed(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` repeated or left out so that the sources reach their targets; columns stay."""
+    """``docs`` repeated or left out so that the sources reach their targets; columns stay.
+
+    Documents without a word have nothing to add and are left out.
+    """
     size, key, plan_source, plan = (free_name(docs, f"mix_{stem}") for stem in ("size", "key", "source", "plan"))
     text = F.col(text_col)
     keyed = docs.withColumn(size, word_count(text))
@@ -111,7 +114,7 @@ def mixed(docs: DataFrame, text_col: str = "text") -> DataFrame:
     plans = mix_plan(saved(keyed.select("source", F.col(size).alias("size"), F.col(key).alias("key")), "mix"))
     plans = small_side(plans).select(F.col("source").alias(plan_source), F.struct("passes", "cut").alias(plan))
     joined = keyed.join(plans, F.col("source").eqNullSafe(F.col(plan_source)))
-    taken = F.col(plan)["passes"] + (F.col(key) > F.col(plan)["cut"]).cast("int")
+    taken = F.when(F.col(size) > 0, F.col(plan)["passes"] + (F.col(key) > F.col(plan)["cut"]).cast("int")).otherwise(0)
     return joined.withColumn(plan, F.explode(F.array_repeat(F.lit(1), taken.cast("int")))).select(*docs.columns)
 
 
