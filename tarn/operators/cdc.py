@@ -6,28 +6,17 @@ row.  Arrival order never matters.  The fold is one aggregate with
 ``max_by`` -- combined map-side, so a key changed millions of times ships one
 partial winner per partition -- rather than a sort-based window.
 
-Streaming form: :class:`ChangeState` keeps the winning change per key,
-deletes included (tombstones), in a versioned table whose files are tagged by
-a hash bucket of the key.  Each micro-batch reads only the buckets its keys
-fall in, folds batch and state together, and replaces just those buckets, so
-per-batch cost follows the batch, not the table.  Tags name the number of
-buckets too, which doubles as the state grows.  Files with another tag or none,
-as compaction and other rewrites leave them, are sorted into buckets again first.  A late change older than a
-key's winner -- including a winning delete -- changes nothing, and a replayed
-batch id is skipped.
+The same function takes a stream of changes, written in complete mode: Spark's
+state then keeps the latest change of each key, deletes included, and every
+batch yields the whole current table.  A late change older than a key's latest
+one -- also than its delete -- changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.versioned import VersionedTable
-
-BUCKET = "bucket"
-#: State per bucket above which the number of buckets doubles.
-BUCKET_BYTES = 256 * 1024 * 1024
-
 
 def latest_per_key(changes: DataFrame, keys: list[str], sequence: str) -> DataFrame:
     """The change with the greatest ``sequence`` for each key (all columns kept).
@@ -47,7 +36,7 @@ def apply_changes(
     except_columns: list[str],
 ) -> DataFrame:
     """``APPLY CHANGES INTO ... KEYS (keys) APPLY AS DELETE WHEN ... SEQUENCE BY ...
-    COLUMNS * EXCEPT (except_columns)`` as a batch query."""
+    COLUMNS * EXCEPT (except_columns)``, over a table or a stream."""
     # The delete flag is computed before folding, so control columns never
     # travel through the shuffle inside the winning struct.
     flagged = changes.withColumn("__deleted", F.coalesce(delete_when, F.lit(False)))
@@ -55,85 +44,3 @@ def apply_changes(
     latest = latest_per_key(flagged.select(*keys, *carried, "__deleted"), keys, sequence)
     present = latest.filter(~F.col("__deleted")).drop("__deleted")
     return present.drop(*[c for c in except_columns if c in present.columns])
-
-
-class ChangeState:
-    """Latest change per key, tombstones included, kept across micro-batches."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        keys: list[str],
-        sequence: str,
-        delete_when: Column,
-        except_columns: list[str],
-        buckets: int = 64,
-    ):
-        self.spark = spark
-        self.keys = keys
-        self.sequence = sequence
-        self.delete_when = delete_when
-        self.except_columns = except_columns
-        self.buckets = buckets
-        self.state = VersionedTable(spark, f"{root.rstrip('/')}/state")
-        self.current = VersionedTable(spark, f"{root.rstrip('/')}/current")
-
-    def _bucket(self) -> Column:
-        own = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-        return F.concat(F.lit(f"{self.buckets}-"), own.cast("string"))
-
-    def _sort_into_buckets(self) -> None:
-        """Set the number of buckets by the size of the state and mend files whose tags do not fit it."""
-        files = self.state.manifest().files
-        self.buckets = max([int(f.tag.split("-")[0]) for f in files if f.tag], default=self.buckets)
-        while sum(f.size for f in files) > self.buckets * BUCKET_BYTES:
-            self.buckets *= 2
-        for table in (self.state, self.current):
-            stale = [f for f in table.manifest().files if not (f.tag or "").startswith(f"{self.buckets}-")]
-            if stale:
-                table.retag(stale, self._bucket(), BUCKET)
-
-    def _ensure(self, batch: DataFrame) -> None:
-        if not self.state.exists():
-            VersionedTable.create(self.spark, self.state.root, batch.schema)
-        if not self.current.exists():
-            cols = [f for f in batch.schema.fields if f.name not in self.except_columns]
-            from pyspark.sql.types import StructType
-
-            VersionedTable.create(self.spark, self.current.root, StructType(cols))
-
-    def apply_batch(self, batch: DataFrame, batch_id: int, app_id: str = "cdc") -> bool:
-        """Fold one micro-batch of changes in; returns False if it was already applied."""
-        self._ensure(batch)
-        if self.current.last_txn(app_id) >= batch_id:
-            return False
-        self._sort_into_buckets()
-        winners = latest_per_key(batch, self.keys, self.sequence).withColumn(BUCKET, self._bucket())
-        touched = sorted(str(r[BUCKET]) for r in winners.select(BUCKET).distinct().collect())
-        txn = {"app": app_id, "id": batch_id}
-        if self.state.last_txn(app_id) < batch_id:
-            if touched:
-                old = [f for f in self.state.manifest().files if f.tag in set(touched)]
-                prior = self.state.read_files(old).withColumn(BUCKET, self._bucket())
-                folded = latest_per_key(prior.unionByName(winners), self.keys + [BUCKET], self.sequence)
-                folded = folded.select(*batch.columns, BUCKET).repartition(len(touched), BUCKET)
-                self.state.replace_tagged(folded, BUCKET, touched, operation="apply_changes", txn=txn)
-            else:
-                self.state.commit_changes([], None, "apply_changes", 0, txn=txn)
-        # rebuild the touched buckets of the public table from the state
-        m = self.state.manifest()
-        rows = self.state.read_files([f for f in m.files if f.tag in set(touched)])
-        visible = rows.filter(~F.coalesce(self.delete_when, F.lit(False))).drop(*self.except_columns)
-        visible = visible.withColumn(BUCKET, self._bucket())
-        if touched:
-            self.current.replace_tagged(
-                visible.repartition(len(touched), BUCKET), BUCKET, touched, operation="apply_changes", txn=txn
-            )
-        else:
-            self.current.commit_changes([], None, "apply_changes", 0, txn=txn)
-        return True
-
-    def read(self) -> DataFrame:
-        """The current rows: latest non-deleted change per key, control columns dropped."""
-        return self.current.read()

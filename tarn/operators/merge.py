@@ -1,11 +1,9 @@
 """MERGE into a versioned table, as DataFrame joins.
 
-The target is rewritten file by file: only data files holding a key that the
-source mentions are read, joined to the source and written again; all other
-files are carried into the new version untouched, and unmatched source rows
-are appended as new files.  The source side of every join is the small one, so
+A merge that can update writes all rows to a new version; one that only inserts
+appends the new rows.  The source side of every join is the small one, so
 adaptive execution can broadcast it once its measured size allows, and the
-target is never shuffled as a whole.
+target is then never shuffled as a whole.
 
 Semantics follow SQL MERGE: NULL keys never match, a NULL clause condition
 counts as false, all assignments read the old row, columns outside ``SET`` keep
@@ -15,11 +13,13 @@ their values, and two source rows matching one target row is an error.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tarn.operators.versioned import Manifest, VersionedTable
+from tarn.operators.versioned import Version, VersionedTable
 
 
 class MergeConflictError(ValueError):
@@ -30,7 +30,7 @@ class MergeConflictError(ValueError):
 class MergeResult:
     inserted: int
     updated: int
-    version: Manifest
+    version: Version
 
 
 def _keys_not_null(df: DataFrame, on: list[str]) -> DataFrame:
@@ -72,63 +72,42 @@ def merge(
     Expressions refer to target columns as ``t.<col>`` and source columns as
     ``s.<col>``.  Returns the inserted and updated row counts.
     """
-    spark = target.spark
-    cur = target.manifest()
-    cols = [f.name for f in cur.schema.fields]
+    current = target.read()
+    cols = current.columns
     src = source.select(*cols)
     src_keys = _keys_not_null(src, on).select(*on).distinct()
+    # of the target's keys, only those that the source mentions go on
+    target_keys = _keys_not_null(current, on).select(*on).join(src_keys, on, "left_semi").distinct()
 
-    touched = target.files_with_keys(src_keys, on) if update_set else []
-    # the target's keys are read once; only those that the source mentions go on
-    target_keys = _keys_not_null(target.read(), on).select(*on).join(src_keys, on, "left_semi").distinct()
+    new = src.join(target_keys, on, "left_anti") if insert else src.limit(0)
+    if insert_when is not None:
+        new = new.alias("s").filter(F.coalesce(insert_when, F.lit(False)))
+    out = new.select(*cols, F.lit("insert").alias("__action"))
     if update_set:
         _check_unique_matches(target_keys, src, on)
-
-    parts = []
-    if touched:
-        t = target.read_files(touched).alias("t")
-        s = src.withColumn("__matched", F.lit(True)).alias("s")
-        cond = F.lit(True)
-        for k in on:
-            cond = cond & (F.col(f"t.{k}") == F.col(f"s.{k}"))
-        joined = t.join(s, cond, "left")
+        same_key = reduce(and_, [F.col(f"t.{k}") == F.col(f"s.{k}") for k in on])
+        joined = current.alias("t").join(src.withColumn("__matched", F.lit(True)).alias("s"), same_key, "left")
         hit = F.coalesce(F.col("s.__matched"), F.lit(False))
         if update_when is not None:
             hit = hit & F.coalesce(update_when, F.lit(False))
-        rewritten = joined.select(
-            *[
-                (F.when(hit, update_set[c]).otherwise(F.col(f"t.{c}")) if c in update_set else F.col(f"t.{c}"))
-                .cast(cur.schema[c].dataType)
-                .alias(c)
-                for c in cols
-            ],
-            F.when(hit, F.lit("update")).alias("__action"),
+        values = {c: F.when(hit, update_set[c]).otherwise(F.col(f"t.{c}")) if c in update_set else F.col(f"t.{c}") for c in cols}
+        kept = joined.select(
+            *[value.cast(current.schema[c].dataType).alias(c) for c, value in values.items()], F.when(hit, F.lit("update")).alias("__action")
         )
-        parts.append(rewritten)
-    if insert:
-        ins = src.join(target_keys, on, "left_anti") if cur.files else src
-        if insert_when is not None:
-            ins = ins.alias("s").filter(F.coalesce(insert_when, F.lit(False)))
-        parts.append(ins.select(*cols, F.lit("insert").alias("__action")))
-
-    if not parts:
-        m = target.commit_changes([], None, "merge", 0)
-        return MergeResult(0, 0, m)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    obs = Observation()
-    out = out.observe(
-        obs,
+        out = kept.unionByName(out)
+
+    seen = Observation()
+    counted = out.observe(
+        seen,
         F.count_if(F.col("__action") == "insert").alias("inserted"),
         F.count_if(F.col("__action") == "update").alias("updated"),
     ).drop("__action")
-    m = target.commit_changes(
-        touched,
-        out,
+    write = target.overwrite if update_set else target.append
+    version = write(
+        counted,
         "merge",
-        affected_rows=lambda: int(obs.get["inserted"]) + int(obs.get["updated"]),
-        inserted=lambda: int(obs.get["inserted"]),
-        updated=lambda: int(obs.get["updated"]),
+        affected=lambda: seen.get["inserted"] + seen.get["updated"],
+        inserted=lambda: seen.get["inserted"],
+        updated=lambda: seen.get["updated"],
     )
-    return MergeResult(int(m.parameters["inserted"]), int(m.parameters["updated"]), m)
+    return MergeResult(version.parameters["inserted"], version.parameters["updated"], version)

@@ -6,7 +6,7 @@ NULL.  All rules are counted together in a single pass:
 * ``fail`` rules are checked by one aggregate *before* anything is written, and
   any violation raises :class:`ExpectationFailed` naming the rule;
 * ``drop`` and ``warn`` rules are counted with ``observe`` while the rows are
-  written, so counting costs no extra scan; dropped rows are filtered out,
+  written, so counting costs no extra scan unless no row is left to write; dropped rows are filtered out,
   warned rows are kept.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -63,23 +64,12 @@ def check_before_write(df: DataFrame, rules: list[Expectation]) -> dict[str, int
     return counts
 
 
-def rule_counts(df: DataFrame, rules: list[Expectation]) -> list[dict]:
-    """Rows passed and failed per rule, from one aggregate pass; raises if a ``fail`` rule is violated."""
-    counts = count_violations(df, rules)
-    for r in rules:
-        if r.action == "fail" and counts[r.name] > 0:
-            raise ExpectationFailed(r.name, counts[r.name])
-    rows = counts["__rows"]
-    return [
-        {"rule": r.name, "action": r.action, "failed": counts[r.name], "passed": rows - counts[r.name], "rows": rows} for r in rules
-    ]
-
-
 class Checked:
     """Rows after the drop rules, with violation counts observed during the write."""
 
     def __init__(self, df: DataFrame, rules: list[Expectation]):
         self.rules = rules
+        self.source = df
         self.observation = Observation()
         metrics = [F.count(F.lit(1)).alias("__rows")] + [
             F.count_if(~r.passes()).alias(r.name) for r in rules if r.action in ("drop", "warn")
@@ -93,12 +83,14 @@ class Checked:
 
     def metrics(self) -> list[dict]:
         """After an action on :attr:`df`: rows read, passed and failed per rule."""
-        got = self.observation.get
+        try:
+            got = self.observation.get
+        except Py4JJavaError:  # no row was left to write, so Spark dropped the counting step with its input
+            got = count_violations(self.source, self.rules)
         rows = int(got["__rows"])
         return [
-            {"rule": r.name, "action": r.action, "failed": int(got[r.name]), "passed": rows - int(got[r.name]), "rows": rows}
+            {"rule": r.name, "action": r.action, "failed": int(got.get(r.name, 0)), "passed": rows - int(got.get(r.name, 0)), "rows": rows}
             for r in self.rules
-            if r.action in ("drop", "warn")
         ]
 
 

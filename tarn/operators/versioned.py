@@ -1,27 +1,17 @@
-"""Versioned Parquet tables: every write is a numbered, readable version.
-
-A versioned table is a folder holding Parquet data files and a ``_log`` folder
-with one small JSON manifest per version.  A manifest lists the data files that
-make up that version, its schema, the operation that produced it and row counts.
-Data files are never rewritten in place: a write adds new files and a new
-manifest, so every earlier version stays readable until retention expires it.
-
-* reading a version reads exactly the files its manifest lists (one scan,
-  no shuffle), so time travel costs the same as reading the current table;
-* an update or conditional delete rewrites only the files that hold at least
-  one matching row (copy-on-write per file), leaving the others shared;
-* a restore commits the file list of the old version -- no data is copied;
-* compaction bin-packs small files and clustering rewrites the current files
-  in range order, each as a new version with the same rows;
-* retention marks superseded versions older than the window as expired; their
-  reads fail from then on, and the data files no longer referenced by any
-  readable version are reported for removal by storage lifecycle tooling.
-
-Commits create the next manifest with create-if-absent semantics, so two
-writers racing for one version number cannot both succeed.  There is no
-isolation beyond that: readers see whole versions, writers are expected to be
-serialised.  Only JVM-side Spark jobs touch the rows; the driver handles file
-lists and the manifests.
+"""Parquet tables whose earlier contents stay readable: every write is a numbered version.
+
+A table folder holds one Parquet partition per write, ``rows/version=N``, and a
+small table of JSON lines, ``history``, with one line per version: what was
+done, when, how many rows it touched, and which partitions hold the rows.
+
+* Reading a version scans its partitions alone, so old versions cost no more than the current one.
+* An append adds a partition to those of the version before; an update, a
+  conditional delete, a merge or a compaction writes all rows to a new one.
+* Restoring a version names its partitions again and copies nothing.
+* A write counts once its history line exists. One that fails before that
+  leaves a partition that no version reads, and its number is not used again.
+
+A table has one writer at a time; of two that race for one number, one fails.
 """
 
 from __future__ import annotations
@@ -29,19 +19,20 @@ from __future__ import annotations
 import json
 import math
 import time
-import uuid
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarn.operators.layout import zorder_value
 from tarn.sources import storage
 
 DEFAULT_RETENTION_HOURS = 168.0
 RETENTION_CHECK_CONF = "tarn.versions.retentionDurationCheck.enabled"
-_LOG = "_log"
-_RETENTION_FILE = "_retention.json"
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+HISTORY_COLUMNS = "version bigint, time_ms bigint, operation string, affected_rows bigint, rows_after bigint, parameters string"
 
 
 class VersionError(RuntimeError):
@@ -53,70 +44,27 @@ class RetentionCheckError(ValueError):
 
 
 @dataclass
-class DataFile:
-    path: str  # relative to the table root
-    size: int
-    tag: str | None = None
-    rows: int | None = None
-
-    def to_json(self) -> dict:
-        d = {"path": self.path, "size": self.size}
-        if self.tag is not None:
-            d["tag"] = self.tag
-        if self.rows is not None:
-            d["rows"] = self.rows
-        return d
+class Version:
+    """One line of a table's history."""
 
-
-@dataclass
-class Manifest:
     version: int
-    timestamp_ms: int
     operation: str
     affected_rows: int
-    rows: int
-    schema: StructType
-    files: list[DataFile]
+    rows_after: int
+    columns: str  # the schema as JSON
+    partitions: list[int]  # the writes whose rows make up this version
+    batch: int = -1  # the last batch of a stream that it includes
     parameters: dict = field(default_factory=dict)
-    txn: dict = field(default_factory=dict)
-    txns: dict = field(default_factory=dict)  # writer id -> last batch id, carried forward
-
-    def to_json(self) -> str:
-        return json.dumps(
-            {
-                "version": self.version,
-                "timestamp_ms": self.timestamp_ms,
-                "operation": self.operation,
-                "affected_rows": self.affected_rows,
-                "rows": self.rows,
-                "schema": self.schema.json(),
-                "files": [f.to_json() for f in self.files],
-                "parameters": self.parameters,
-                "txn": self.txn,
-                "txns": self.txns,
-            }
-        )
+    time_ms: int = field(default_factory=lambda: int(time.time() * 1000))
 
-    @staticmethod
-    def from_json(text: str) -> "Manifest":
-        d = json.loads(text)
-        return Manifest(
-            version=d["version"],
-            timestamp_ms=d["timestamp_ms"],
-            operation=d["operation"],
-            affected_rows=d["affected_rows"],
-            rows=d["rows"],
-            schema=StructType.fromJson(json.loads(d["schema"])),
-            files=[DataFile(f["path"], f["size"], f.get("tag"), f.get("rows")) for f in d["files"]],
-            parameters=d.get("parameters", {}),
-            txn=d.get("txn", {}),
-            txns=d.get("txns", {}),
-        )
+    @property
+    def schema(self) -> StructType:
+        return StructType.fromJson(json.loads(self.columns))
 
 
-def _when_true(cond: Column) -> Column:
-    """A predicate where NULL counts as false (SQL WHERE semantics)."""
-    return F.coalesce(cond, F.lit(False))
+def _is_true(condition: Column) -> Column:
+    """A predicate where NULL counts as false, as in SQL's WHERE."""
+    return F.coalesce(condition, F.lit(False))
 
 
 class VersionedTable:
@@ -125,477 +73,215 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cache: dict[int, Manifest] = {}
 
-    # ------------------------------------------------------------ manifests
+    # --------------------------------------------------------------- history
 
-    def _log_path(self, version: int) -> str:
-        return f"{self.root}/{_LOG}/{version:020d}.json"
+    def versions(self) -> list[int]:
+        return [int(name.split(".")[0]) for name in storage.list_names(self.spark, f"{self.root}/history") if name.endswith(".json")]
 
     def exists(self) -> bool:
-        return storage.exists(self.spark, f"{self.root}/{_LOG}/{0:020d}.json")
+        return bool(self.versions())
 
-    def versions(self) -> list[int]:
-        names = storage.list_names(self.spark, f"{self.root}/{_LOG}")
-        return sorted(int(n[:-5]) for n in names if n.endswith(".json") and n[:-5].isdigit())
-
-    def latest_version(self) -> int:
-        vs = self.versions()
-        if not vs:
-            raise VersionError(f"no versioned table at {self.root}")
-        return vs[-1]
-
-    def manifest(self, version: int | None = None) -> Manifest:
-        if version is None:
-            version = self.latest_version()
-        if version not in self._cache:
-            path = self._log_path(version)
-            if not storage.exists(self.spark, path):
-                raise VersionError(f"version {version} of {self.root} does not exist")
-            self._cache[version] = Manifest.from_json(storage.read_text(self.spark, path))
-        return self._cache[version]
-
-    def _oldest_readable(self) -> int:
-        path = f"{self.root}/{_LOG}/{_RETENTION_FILE}"
-        if not storage.exists(self.spark, path):
-            return 0
-        return int(json.loads(storage.read_text(self.spark, path))["oldest_readable"])
-
-    def _commit(
-        self,
-        operation: str,
-        files: list[DataFile],
-        schema: StructType,
-        affected_rows: int,
-        parameters: dict | None = None,
-        txn: dict | None = None,
-        rows: int | None = None,
-    ) -> Manifest:
-        version = self.latest_version() + 1 if self.exists() else 0
-        txns = dict(self.manifest(version - 1).txns) if version > 0 else {}
-        if txn:
-            txns[str(txn["app"])] = int(txn["id"])
-        if rows is None:
-            known = [f.rows for f in files]
-            rows = sum(known) if all(r is not None for r in known) else self._count_files(files, schema)
-        m = Manifest(
-            version=version,
-            timestamp_ms=int(time.time() * 1000),
-            operation=operation,
-            affected_rows=int(affected_rows),
-            rows=int(rows),
-            schema=schema,
-            files=files,
-            parameters=parameters or {},
-            txn=txn or {},
-            txns=txns,
-        )
-        # create-if-absent: a concurrent commit of the same version fails here
-        storage.write_text(self.spark, self._log_path(version), m.to_json(), overwrite=False)
-        self._cache[version] = m
-        return m
+    def entry(self, version: int | None = None) -> Version:
+        """The history line of ``version`` (default: the current one)."""
+        known = self.versions()
+        if not known or version is not None and version not in known:
+            raise VersionError(f"{self.root} has no version {'at all' if version is None else version}")
+        return Version(**json.loads(storage.read_text(self.spark, self._line(known[-1] if version is None else version))))
+
+    def history(self) -> DataFrame:
+        """One row per version: operation, affected and resulting row counts."""
+        lines = self.spark.read.schema(HISTORY_COLUMNS).json(f"{self.root}/history")
+        return lines.withColumn("timestamp", F.timestamp_millis("time_ms")).drop("time_ms")
+
+    def _line(self, version: int) -> str:
+        return f"{self.root}/history/{version:010d}.json"
+
+    def _next(self) -> int:
+        written = [int(name.split("=")[1]) for name in storage.list_names(self.spark, f"{self.root}/rows") if "=" in name]
+        return max([*written, *self.versions()], default=-1) + 1
+
+    def _record(self, new: Version) -> Version:
+        storage.write_text(self.spark, self._line(new.version), json.dumps(asdict(new)), overwrite=False)
+        return new
 
     # --------------------------------------------------------------- reading
 
-    def _abs(self, f: DataFile) -> str:
-        return f"{self.root}/{f.path}"
+    def _partition(self, version: int) -> str:
+        return f"{self.root}/rows/version={version}"
 
-    def _read_files(self, files: list[DataFile], schema: StructType) -> DataFrame:
-        if not files:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self._abs(f) for f in files])
+    def _first_readable(self) -> int:
+        return max(map(int, storage.list_names(self.spark, f"{self.root}/readable_from")), default=0)
 
-    def _count_files(self, files: list[DataFile], schema: StructType) -> int:
-        # footers only: a count with no columns reads no column data
-        return self._read_files(files, schema).count() if files else 0
+    def readable(self, version: int) -> bool:
+        known = self.versions()
+        return version in known and (version == known[-1] or version >= self._first_readable())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of ``version`` (default: the current one)."""
-        latest = self.latest_version()
-        v = latest if version is None else version
-        if v > latest or v < 0:
-            raise VersionError(f"version {v} of {self.root} does not exist (latest is {latest})")
-        if v < latest and v < self._oldest_readable():
-            raise VersionError(f"version {v} of {self.root} has expired under the retention window")
-        m = self.manifest(v)
-        return self._read_files(m.files, m.schema)
+        wanted = self.entry(version)
+        if version is not None and not self.readable(version):
+            raise VersionError(f"version {version} of {self.root} has expired")
+        if not wanted.partitions:
+            return self.spark.createDataFrame([], wanted.schema)
+        return self.spark.read.schema(wanted.schema).parquet(*map(self._partition, wanted.partitions))
 
-    def history(self) -> DataFrame:
-        """One row per version: operation, affected and resulting row counts."""
-        rows = []
-        for v in self.versions():
-            m = self.manifest(v)
-            rows.append(
-                (
-                    m.version,
-                    m.timestamp_ms,
-                    m.operation,
-                    m.affected_rows,
-                    m.rows,
-                    len(m.files),
-                    json.dumps(m.parameters, sort_keys=True),
-                )
-            )
-        df = self.spark.createDataFrame(
-            rows,
-            "version bigint, timestamp_ms bigint, operation string, affected_rows bigint, "
-            "rows_after bigint, num_files bigint, parameters string",
-        )
-        return df.withColumn("timestamp", F.timestamp_millis("timestamp_ms")).drop("timestamp_ms")
+    def read_versions(self, versions: list[int] | None = None) -> DataFrame:
+        """Rows of several versions (default: all) below each other, each with its ``version``."""
+        first, *others = [
+            self.read(v).select(F.lit(v).cast("bigint").alias("version"), "*") for v in (self.versions() if versions is None else versions)
+        ]
+        for rows in others:
+            first = first.unionByName(rows)
+        return first
+
+    def readability(self) -> DataFrame:
+        """One row per version: whether it can still be read."""
+        return self.spark.createDataFrame([(v, self.readable(v)) for v in self.versions()], "version bigint, readable boolean")
 
     def detail(self) -> dict:
-        """Physical layout of the current version: files, bytes and rows."""
-        m = self.manifest()
-        return {
-            "num_files": len(m.files),
-            "size_in_bytes": sum(f.size for f in m.files),
-            "num_rows": m.rows,
-            "version": m.version,
-            "location": self.root,
-        }
+        """Files, bytes and rows of the current version."""
+        current = self.entry()
+        sizes = [f.size for v in current.partitions for f in storage.list_files(self.spark, self._partition(v))]
+        return {"num_files": len(sizes), "size_in_bytes": sum(sizes), "num_rows": current.rows_after}
 
     # --------------------------------------------------------------- writing
 
-    def _write(self, df: DataFrame, partition_col: str | None = None) -> list[DataFile]:
-        out = f"{self.root}/data/{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_col:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(out)
-        files = []
-        prefix = storage.qualify(self.spark, self.root) + "/"
-        for info in storage.list_files(self.spark, out):
-            if not info.path.endswith(".parquet"):
-                continue
-            rel = info.path[len(prefix):] if info.path.startswith(prefix) else info.path
-            tag = None
-            if partition_col:
-                seg = [p for p in rel.split("/") if p.startswith(partition_col + "=")]
-                tag = seg[0].split("=", 1)[1] if seg else None
-            files.append(DataFile(rel, info.size, tag))
-        if files:
-            # rows per new file: a metadata-only pass over just the files written
-            counts = (
-                self.spark.read.schema(StructType([])).parquet(*[self._abs(f) for f in files])
-                .groupBy(F.col("_metadata.file_path").alias("p"))
-                .count()
-                .collect()
-            )
-            by_path = {storage.scanned_path(self.spark, r["p"]): int(r["count"]) for r in counts}
-            qroot = storage.qualify(self.spark, self.root)
-            for f in files:
-                f.rows = by_path.get(f"{qroot}/{f.path}", 0)
-        return files
-
-    def _check_schema(self, df: DataFrame, schema: StructType) -> None:
-        got = [(f.name, f.dataType) for f in df.schema.fields]
-        want = [(f.name, f.dataType) for f in schema.fields]
-        if got != want:
-            raise ValueError(
-                f"schema mismatch writing {self.root}: data has {df.schema.simpleString()}, "
-                f"table has {schema.simpleString()}"
-            )
-
     @classmethod
     def create(cls, spark: SparkSession, root: str, schema: StructType | str) -> "VersionedTable":
         """Create an empty table (version 0)."""
-        t = cls(spark, root)
-        if t.exists():
+        table = cls(spark, root)
+        if table.exists():
             raise VersionError(f"a table already exists at {root}")
-        if isinstance(schema, str):
-            schema = spark.createDataFrame([], schema).schema
-        t._commit("create", [], schema, 0, rows=0)
-        return t
+        table._record(Version(table._next(), "create", 0, 0, spark.createDataFrame([], schema).schema.json(), []))
+        return table
 
     @classmethod
     def create_from(cls, df: DataFrame, root: str, operation: str = "create") -> "VersionedTable":
         """Create a table holding ``df``'s rows as version 0."""
-        t = cls(df.sparkSession, root)
-        if t.exists():
+        table = cls(df.sparkSession, root)
+        if table.exists():
             raise VersionError(f"a table already exists at {root}")
-        obs = Observation()
-        files = t._write(df.observe(obs, F.count(F.lit(1)).alias("n")))
-        n = obs.get["n"]
-        t._commit(operation, files, df.schema, n, rows=n)
-        return t
+        table._write(df, operation)
+        return table
 
     @classmethod
-    def create_or_replace(cls, df: DataFrame, root: str) -> "VersionedTable":
-        """Create a table of ``df``'s rows, or let them and their schema replace those of the table at ``root``."""
-        t = cls(df.sparkSession, root)
-        if not t.exists():
-            return cls.create_from(df, root)
-        t.overwrite(df, operation="replace", replace_schema=True)
-        return t
-
-    def append(self, df: DataFrame, operation: str = "insert", txn: dict | None = None, **params) -> Manifest:
-        """Add ``df``'s rows (schema must match); returns the new version."""
-        cur = self.manifest()
-        self._check_schema(df, cur.schema)
-        obs = Observation()
-        files = self._write(df.observe(obs, F.count(F.lit(1)).alias("n")))
-        n = obs.get["n"]
-        return self._commit(operation, cur.files + files, cur.schema, n, params, txn, rows=cur.rows + n)
-
-    def overwrite(
-        self, df: DataFrame, operation: str = "overwrite", replace_schema: bool = False, txn: dict | None = None, **params
-    ) -> Manifest:
-        """Replace all rows with ``df``'s (schema kept unless ``replace_schema``)."""
-        cur = self.manifest()
-        if not replace_schema:
-            self._check_schema(df, cur.schema)
-        obs = Observation()
-        files = self._write(df.observe(obs, F.count(F.lit(1)).alias("n")))
-        n = obs.get["n"]
-        return self._commit(operation, files, df.schema, n, params, txn, rows=n)
-
-    def replace_tagged(
-        self,
-        df: DataFrame,
-        tag_col: str,
-        tags: list[str],
-        operation: str = "merge",
-        txn: dict | None = None,
-        **params,
-    ) -> Manifest:
-        """Replace only the files tagged with ``tags`` by ``df``'s rows.
-
-        ``df`` carries ``tag_col`` (for example a key-hash bucket); its rows are
-        written partitioned by that column and the new files take the place of
-        the old files of the same tags, while files of other tags stay shared
-        with the previous version.
+    def create_or_replace(cls, df: DataFrame, root: str, operation: str = "replace") -> "VersionedTable":
+        """Let ``df``'s rows and columns be the current version of the table at ``root``, new or not."""
+        table = cls(df.sparkSession, root)
+        table._write(df, operation)
+        return table
+
+    def _write(
+        self, df: DataFrame, operation: str, after: Version | None = None, affected: Callable[[], int] | None = None, batch: int = -1, **parameters
+    ) -> Version:
+        """Write ``df`` as the partition of a new version, which also keeps the rows of ``after``.
+
+        ``affected`` and parameters that are functions are called after the write, for counts observed by it.
         """
-        cur = self.manifest()
-        keep = [f for f in cur.files if f.tag not in set(tags)]
-        obs = Observation()
-        files = self._write(df.observe(obs, F.count(F.lit(1)).alias("n")), partition_col=tag_col)
-        n = obs.get["n"]
-        data_schema = StructType([f for f in df.schema.fields if f.name != tag_col])
-        return self._commit(operation, keep + files, data_schema, n, params, txn)
-
-    def retag(self, files: list[DataFile], tag: Column, tag_col: str) -> Manifest:
-        """Write the rows of some current files again, in files tagged by ``tag``; the table's rows stay the same."""
-        cur = self.manifest()
-        gone = {f.path for f in files}
-        rows = self._read_files(files, cur.schema).withColumn(tag_col, tag)
-        new = self._write(rows.repartition(F.col(tag_col)), partition_col=tag_col)
-        return self._commit("retag", [f for f in cur.files if f.path not in gone] + new, cur.schema, 0, rows=cur.rows)
-
-    def _rewrite_matching(
-        self, cond: Column, transform, operation: str, params: dict
-    ) -> Manifest:
-        """Copy-on-write of the files holding rows that satisfy ``cond``."""
-        cur = self.manifest()
-        if not cur.files:
-            return self._commit(operation, [], cur.schema, 0, params, rows=0)
-        df = self._read_files(cur.files, cur.schema)
-        hits = (
-            df.filter(_when_true(cond))
-            .select(F.col("_metadata.file_path").alias("p"))
-            .distinct()
-            .collect()
+        version, seen = self._next(), Observation()
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(self._partition(version))
+        rows = seen.get["rows"]
+        return self._record(
+            Version(
+                version,
+                operation,
+                affected() if affected else rows,
+                rows + (after.rows_after if after else 0),
+                df.schema.json(),
+                [*(after.partitions if after else []), version],
+                batch,
+                {name: value() if callable(value) else value for name, value in parameters.items()},
+            )
         )
-        hit_paths = {storage.scanned_path(self.spark, r["p"]) for r in hits}
-        qroot = storage.qualify(self.spark, self.root)
-        touched = [f for f in cur.files if f"{qroot}/{f.path}" in hit_paths]
-        if not touched:
-            return self._commit(operation, cur.files, cur.schema, 0, params, rows=cur.rows)
-        kept = [f for f in cur.files if f not in touched]
-        src = self._read_files(touched, cur.schema)
-        obs = Observation()
-        src = src.observe(obs, F.count_if(_when_true(cond)).alias("n"))
-        files = self._write(transform(src))
-        return self._commit(operation, kept + files, cur.schema, obs.get["n"], params)
-
-    def update(self, assignments: dict[str, Column], condition: Column | None = None, **params) -> Manifest:
-        """``UPDATE t SET c = expr, ... [WHERE condition]``.
 
-        All assignments see the old row values; a NULL condition leaves the row
-        unchanged.
-        """
-        cond = condition if condition is not None else F.lit(True)
-
-        def apply(df: DataFrame) -> DataFrame:
-            hit = _when_true(cond)
-            return df.select(
-                *[
-                    (F.when(hit, assignments[c]).otherwise(F.col(c)) if c in assignments else F.col(c))
-                    .cast(df.schema[c].dataType)
-                    .alias(c)
-                    for c in df.columns
-                ]
+    def _check_schema(self, df: DataFrame, schema: StructType) -> None:
+        if [(f.name, f.dataType) for f in df.schema] != [(f.name, f.dataType) for f in schema]:
+            raise ValueError(
+                f"schema mismatch writing {self.root}: data has {df.schema.simpleString()}, table has {schema.simpleString()}"
             )
 
-        return self._rewrite_matching(cond, apply, "update", params)
+    def append(self, df: DataFrame, operation: str = "insert", batch: int | None = None, **parameters) -> Version:
+        """Add ``df``'s rows, whose schema must match; ``batch`` is the number of a stream's batch."""
+        current = self.entry()
+        self._check_schema(df, current.schema)
+        return self._write(df, operation, current, batch=current.batch if batch is None else batch, **parameters)
+
+    def overwrite(self, df: DataFrame, operation: str = "overwrite", **parameters) -> Version:
+        """Replace all rows with ``df``'s, whose schema must match."""
+        current = self.entry()
+        self._check_schema(df, current.schema)
+        return self._write(df, operation, batch=current.batch, **parameters)
+
+    def update(self, assignments: dict[str, Column], condition: Column | None = None, **parameters) -> Version:
+        """``UPDATE t SET c = expr, ... [WHERE condition]``.
+
+        All assignments see the old row; a NULL condition leaves the row unchanged.
+        """
+        hit, hits = _is_true(F.lit(True) if condition is None else condition), Observation()
+        rows = self.read().observe(hits, F.count_if(hit).alias("rows"))
+        changed = {c: F.when(hit, value).otherwise(F.col(c)).cast(rows.schema[c].dataType) for c, value in assignments.items()}
+        return self.overwrite(rows.withColumns(changed), "update", affected=lambda: hits.get["rows"], **parameters)
 
-    def delete(self, condition: Column | None = None, **params) -> Manifest:
+    def delete(self, condition: Column | None = None, **parameters) -> Version:
         """``DELETE FROM t [WHERE condition]``; rows where it is NULL stay."""
-        cur = self.manifest()
+        current = self.entry()
         if condition is None:
-            return self._commit("delete", [], cur.schema, cur.rows, params, rows=0)
-        return self._rewrite_matching(condition, lambda df: df.filter(~_when_true(condition)), "delete", params)
-
-    def restore(self, version: int) -> Manifest:
-        """Make ``version``'s rows current again, recorded as a new version."""
-        self.read(version)  # raises if expired
-        old = self.manifest(version)
-        return self._commit("restore", list(old.files), old.schema, old.rows, {"version": version}, rows=old.rows)
+            return self._record(
+                Version(self._next(), "delete", current.rows_after, 0, current.columns, [], current.batch, parameters)
+            )
+        hit, hits = _is_true(condition), Observation()
+        rows = self.read().observe(hits, F.count_if(hit).alias("rows"))
+        return self.overwrite(rows.filter(~hit), "delete", affected=lambda: hits.get["rows"], **parameters)
+
+    def restore(self, version: int) -> Version:
+        """Make ``version``'s rows current again, as a new version."""
+        if not self.readable(version):
+            raise VersionError(f"version {version} of {self.root} does not exist or has expired")
+        old = self.entry(version)
+        return self._record(
+            Version(self._next(), "restore", old.rows_after, old.rows_after, old.columns, old.partitions, self.entry().batch, {"version": version})
+        )
 
-    def last_txn(self, app_id: str) -> int:
-        """Highest batch id committed by ``app_id`` (-1 if none); read from the latest manifest."""
-        if not self.exists():
-            return -1
-        return int(self.manifest().txns.get(app_id, -1))
+    # ------------------------------------------------------ layout, retention
 
-    # ---------------------------------------------------------------- layout
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Version:
+        """Write the current rows to fewer files near the target size, without a shuffle."""
+        now = self.detail()
+        files = min(math.ceil(now["size_in_bytes"] / target_file_bytes), now["num_files"] - 1)
+        return self.overwrite(self.read().coalesce(max(1, files)), "optimize", affected=lambda: 0)
 
-    def compact(self, target_file_bytes: int = 128 * 1024 * 1024) -> Manifest:
-        """Bin-pack files smaller than the target into files near the target size.
+    def cluster_by(self, columns: list[str], target_file_bytes: int = TARGET_FILE_BYTES) -> Version:
+        """Rewrite the current rows so that nearby values of ``columns`` share files.
 
-        Files already at or above the target are kept as they are.  The new
-        files are produced by coalescing scan partitions (no shuffle).
-        """
-        cur = self.manifest()
-        small = [f for f in cur.files if f.size < target_file_bytes]
-        params = {"target_file_bytes": target_file_bytes}
-        if len(small) < 2:
-            return self._commit("optimize", cur.files, cur.schema, 0, params, rows=cur.rows)
-        big = [f for f in cur.files if f.size >= target_file_bytes]
-        n_out = max(1, math.ceil(sum(f.size for f in small) / target_file_bytes))
-        n_out = min(n_out, len(small) - 1)
-        src = self._read_files(small, cur.schema)
-        files = self._write(src.coalesce(n_out))
-        return self._commit("optimize", big + files, cur.schema, 0, params, rows=cur.rows)
-
-    def cluster_by(self, columns: list[str], num_files: int | None = None, target_file_bytes: int = 128 * 1024 * 1024) -> Manifest:
-        """Rewrite the current rows so nearby values of ``columns`` share files.
-
-        One column: range partitioning on it, sorted within each file, so the
-        files' value ranges do not overlap.  Several columns: range partitioning
-        on a Z-order (bit-interleaved) value of the columns, each first scaled to
-        a 16-bit rank using its global minimum and maximum.
+        With one column, the files' ranges do not overlap; several are interleaved to one Z-order value.
         """
-        from tarn.operators.layout import zorder_value
-
-        cur = self.manifest()
-        size = sum(f.size for f in cur.files)
-        n = num_files or max(1, math.ceil(size / target_file_bytes))
-        df = self._read_files(cur.files, cur.schema)
-        if len(columns) == 1:
-            key = F.col(columns[0])
-            out = df.repartitionByRange(n, key).sortWithinPartitions(key)
-        else:
-            z = zorder_value(df, columns)
-            out = df.withColumn("__z", z).repartitionByRange(n, "__z").sortWithinPartitions("__z").drop("__z")
-        files = self._write(out)
-        return self._commit("optimize", files, cur.schema, 0, {"zorder_by": columns}, rows=cur.rows)
+        files = max(1, math.ceil(self.detail()["size_in_bytes"] / target_file_bytes))
+        rows = self.read()
+        order = F.col(columns[0]) if len(columns) == 1 else zorder_value(rows, columns)
+        return self.overwrite(
+            rows.repartitionByRange(files, order).sortWithinPartitions(order), "optimize", affected=lambda: 0, zorder_by=columns
+        )
 
     def vacuum(self, retention_hours: float = DEFAULT_RETENTION_HOURS) -> DataFrame:
-        """Expire versions superseded longer ago than the retention window.
+        """Expire versions that were replaced longer ago than the retention window.
 
         Windows shorter than the default are refused while the session setting
         ``tarn.versions.retentionDurationCheck.enabled`` is true.  Returns the
-        data files no readable version references any more (path and size),
-        which storage lifecycle rules can remove; the current rows never change.
+        partitions that no readable version needs, for the storage's own rules
+        to remove; the current rows never change.
         """
-        check = self.spark.conf.get(RETENTION_CHECK_CONF, "true").lower() != "false"
-        if check and retention_hours < DEFAULT_RETENTION_HOURS:
+        guarded = self.spark.conf.get(RETENTION_CHECK_CONF, "true").lower() != "false"
+        if guarded and retention_hours < DEFAULT_RETENTION_HOURS:
             raise RetentionCheckError(
                 f"retention of {retention_hours} hours is below the {DEFAULT_RETENTION_HOURS:.0f}-hour minimum; "
                 f"set {RETENTION_CHECK_CONF}=false to allow it"
             )
-        horizon_ms = int((time.time() - retention_hours * 3600) * 1000)
-        versions = self.versions()
-        latest = versions[-1]
-        oldest = self._oldest_readable()
-        for v in versions[:-1]:
-            superseded_at = self.manifest(v + 1).timestamp_ms
-            if superseded_at <= horizon_ms:
-                oldest = max(oldest, v + 1)
-        oldest = min(oldest, latest)
-        storage.write_text(
-            self.spark,
-            f"{self.root}/{_LOG}/{_RETENTION_FILE}",
-            json.dumps({"oldest_readable": oldest, "retention_hours": retention_hours}),
-            overwrite=True,
-        )
-        live = {f.path for v in versions if v >= oldest for f in self.manifest(v).files}
-        dead = {(f.path, f.size) for v in versions if v < oldest for f in self.manifest(v).files if f.path not in live}
-        return self.spark.createDataFrame(
-            [(f"{self.root}/{p}", s) for p, s in sorted(dead)], "path string, size bigint"
-        )
-
-    def readable(self, version: int) -> bool:
-        try:
-            self.read(version)
-            return True
-        except VersionError:
-            return False
-
-    def read_versions(self, versions: list[int] | None = None) -> DataFrame:
-        """Rows of several versions stacked, each tagged with ``version``."""
-        vs = self.versions() if versions is None else versions
-        parts = [self.read(v).select(F.lit(v).cast("bigint").alias("version"), "*") for v in vs]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def readability(self) -> DataFrame:
-        """One row per version: whether it can still be read."""
-        return self.spark.createDataFrame(
-            [(v, self.readable(v)) for v in self.versions()], "version bigint, readable boolean"
-        )
-
-    # ------------------------------------------------------------ rewrites
-
-    def files_with_keys(self, keys: DataFrame, on: list[str]) -> list[DataFile]:
-        """Current data files holding at least one row whose ``on`` columns appear in ``keys``.
-
-        A semi join of the key columns (plus each row's file path) against the
-        distinct keys; only the list of touched file paths reaches the driver.
-        """
-        cur = self.manifest()
-        if not cur.files:
-            return []
-        df = self._read_files(cur.files, cur.schema)
-        hits = (
-            df.select(*on, F.col("_metadata.file_path").alias("__file"))
-            .join(keys.select(*on).distinct(), on, "left_semi")
-            .select("__file")
-            .distinct()
-            .collect()
-        )
-        paths = {storage.scanned_path(self.spark, r["__file"]) for r in hits}
-        qroot = storage.qualify(self.spark, self.root)
-        return [f for f in cur.files if f"{qroot}/{f.path}" in paths]
-
-    def read_files(self, files: list[DataFile]) -> DataFrame:
-        return self._read_files(files, self.manifest().schema)
-
-    def commit_changes(
-        self,
-        remove: list[DataFile],
-        add: DataFrame | None,
-        operation: str,
-        affected_rows=None,
-        txn: dict | None = None,
-        **params,
-    ) -> Manifest:
-        """New version = current files minus ``remove`` plus files written from ``add``.
-
-        ``affected_rows`` and parameter values may be callables, evaluated after
-        the write (for counts observed while writing).
-        """
-        cur = self.manifest()
-        gone = {f.path for f in remove}
-        keep = [f for f in cur.files if f.path not in gone]
-        added: list[DataFile] = []
-        if add is not None:
-            self._check_schema(add, cur.schema)
-            added = self._write(add)
-        # values computed while writing (e.g. observed counts) are resolved now
-        params = {k: (v() if callable(v) else v) for k, v in params.items()}
-        if callable(affected_rows):
-            affected_rows = affected_rows()
-        return self._commit(operation, keep + added, cur.schema, affected_rows or 0, params, txn)
+        entries = [self.entry(v) for v in self.versions()]
+        horizon = (time.time() - retention_hours * 3600) * 1000
+        oldest = max([new.version for new in entries[1:] if new.time_ms <= horizon], default=0)
+        if oldest > self._first_readable():
+            storage.write_text(self.spark, f"{self.root}/readable_from/{oldest}", "", overwrite=False)
+        needed = {p for e in entries if self.readable(e.version) for p in e.partitions}
+        unused = sorted({p for e in entries for p in e.partitions} - needed)
+        return self.spark.createDataFrame([(self._partition(p),) for p in unused], "path string")

@@ -54,7 +54,7 @@ def employees_delete(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Delete every row as a new version; earlier versions stay readable."""
     t = employees_as_table(spark, sf_dir)
     t.delete()
-    if t.read(0).limit(1).count() == 0 and t.manifest(0).rows > 0:
+    if t.read(0).limit(1).count() == 0 and t.entry(0).rows_after > 0:
         raise RuntimeError("the version before the delete is no longer readable")
     return t.read()
 

@@ -128,7 +128,7 @@ def orders_quality_fail(spark: SparkSession, sf_dir: str) -> DataFrame:
             raise
         failed_run = True
     failed = count_violations(spark.read.parquet(live.folder("orders_raw")), [rule])[rule.name]
-    target_rows = live.orders_cleaned.manifest().rows if live.orders_cleaned.exists() else 0
+    target_rows = live.orders_cleaned.entry().rows_after if live.orders_cleaned.exists() else 0
     return spark.createDataFrame(
         [(rule.name, failed, failed_run, target_rows)],
         "rule string, failed_records bigint, run_failed boolean, target_rows bigint",

@@ -1,9 +1,8 @@
 """Idempotent batch loading of a landing folder (``COPY INTO`` semantics).
 
-The target is a versioned table; every load commits the names of the files it
-loaded in the same manifest as their rows, so a file is loaded at most once and
-the record of what was loaded can never disagree with the data.  A rerun with
-nothing new commits nothing.
+Spark's file stream remembers the loaded files in a checkpoint beside the
+table's rows, so each file is loaded once and no list of all files is compared.
+A rerun with nothing new adds no version.
 """
 
 from __future__ import annotations
@@ -12,29 +11,16 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tarn.operators.versioned import VersionedTable
-from tarn.sources.files import read_binary_files
-
-
-def loaded_files(target: VersionedTable) -> set[str]:
-    if not target.exists():
-        return set()
-    out: set[str] = set()
-    for v in target.versions():
-        out.update(target.manifest(v).parameters.get("loaded_files", []))
-    return out
+from tarn.streaming.ingest import read_file_stream
+from tarn.streaming.sinks import append_each_batch, run_foreach_batch
 
 
 def copy_new_files(
     spark: SparkSession, source: str, target: VersionedTable, schema: StructType, fmt: str = "json"
 ) -> int:
     """Load the files of ``source`` not loaded before; returns rows added."""
-    listed = read_binary_files(spark, source).select("path").collect()
-    done = loaded_files(target)
-    new = sorted(r["path"] for r in listed if r["path"] not in done)
     if not target.exists():
         VersionedTable.create(spark, target.root, schema)
-    if not new:
-        return 0
-    df = spark.read.format(fmt).schema(schema).load(new)
-    m = target.append(df, operation="copy_into", loaded_files=new)
-    return m.affected_rows
+    before = target.entry().rows_after
+    run_foreach_batch(read_file_stream(spark, source, fmt, schema), append_each_batch(target, "copy_into"), f"{target.root}/loaded_files")
+    return target.entry().rows_after - before

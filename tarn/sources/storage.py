@@ -1,14 +1,13 @@
 """Small file-system helpers that go through Hadoop's FileSystem API.
 
 They work for any storage Spark can reach (local, HDFS, object stores) and only
-touch metadata or small text files such as table manifests; data rows are
+touch metadata or small text files such as table histories; data rows are
 always read and written by Spark jobs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -27,20 +26,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(conf), jpath
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Fully qualified form of a path, e.g. ``file:/x`` for ``/x``."""
-    fs, jpath = _fs(spark, path)
-    return str(fs.makeQualified(jpath).toString())
-
-
-def scanned_path(spark: SparkSession, path: str) -> str:
-    """Qualified form of a path that a scan reports in ``_metadata.file_path``.
-
-    Scans report URIs, in which a space is ``%20``; listings and manifests hold plain names.
-    """
-    return qualify(spark, unquote(path))
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))

@@ -24,7 +24,7 @@ def keep_author_counts(books_stream: DataFrame, table: VersionedTable, checkpoin
     query.  Either way a restart on the same checkpoint resumes the totals.
     """
     counts = books_per_author(books_stream)
-    return run_foreach_batch(counts, replace_each_batch(table, "author_counts"), checkpoint, "complete", trigger)
+    return run_foreach_batch(counts, replace_each_batch(table), checkpoint, "complete", trigger)
 
 
 def keep_alert_counts(spark: SparkSession, log_table: str, levels_table: str, alerts: VersionedTable, checkpoint: str) -> int:
@@ -42,4 +42,4 @@ def keep_alert_counts(spark: SparkSession, log_table: str, levels_table: str, al
         FROM {view} LEFT JOIN (SELECT DISTINCT lower(trim(level)) AS level FROM {levels_table}) l ON lower(trim({view}.level)) = l.level
         GROUP BY ALL
     """)
-    return run_foreach_batch(counts, replace_each_batch(alerts, "alerts"), checkpoint, "complete")
+    return run_foreach_batch(counts, replace_each_batch(alerts), checkpoint, "complete")

@@ -23,14 +23,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.operators.cdc import ChangeState
-from tarn.operators.quality import Expectation, rule_counts
+from tarn.operators.cdc import apply_changes
+from tarn.operators.quality import Expectation, expect
 from tarn.operators.runlog import RunLog
 from tarn.operators.versioned import VersionedTable
 from tarn.sources.tables import register_external
 from tarn.streaming.ingest import ingest_folder, remembered_schema
 from tarn.streaming.medallion import clean_orders, daily_books
-from tarn.streaming.sinks import run_foreach_batch
+from tarn.streaming.sinks import replace_each_batch, run_foreach_batch
 
 ORDER_ID_RULE = Expectation("valid_order_number", "order_id IS NOT NULL", "drop")
 
@@ -131,15 +131,7 @@ class BookstoreLiveTables:
         self.customers = VersionedTable(spark, f"{self.root}/customers")
         self.orders_cleaned = VersionedTable(spark, f"{self.root}/orders_cleaned")
         self.gold = {name: VersionedTable(spark, f"{self.root}/{name}") for name, _ in COUNTRY_TABLES}
-        self.books = ChangeState(
-            spark,
-            f"{self.root}/books_silver",
-            keys=["book_id"],
-            sequence="row_time",
-            delete_when=F.col("row_status") == F.lit("DELETE"),
-            except_columns=CONTROL_COLUMNS,
-            buckets=16,
-        )
+        self.books = VersionedTable(spark, f"{self.root}/books_silver")
         self.author_counts = VersionedTable(spark, f"{self.root}/author_counts_state")
 
     # ------------------------------------------------------------- locations
@@ -173,52 +165,33 @@ class BookstoreLiveTables:
         df = self.spark.read.format(self.customers_src.fmt).options(**self.customers_src.options).load(
             self.customers_src.path
         )
-        if self.customers.exists():
-            m = self.customers.overwrite(df, operation="refresh", replace_schema=True)
-        else:
-            VersionedTable.create_from(df, self.customers.root, operation="refresh")
-            m = self.customers.manifest()
-        return m.affected_rows
+        return self._refresh(self.customers, df)
 
     def refresh_orders_cleaned(self, round_no: int | None, run_id: str) -> int:
         """Incremental: drop rule, customer attributes, epoch to timestamp."""
         raw = self.spark.read.parquet(self.folder("orders_raw")).schema
         stream = self.spark.readStream.schema(raw).parquet(self.folder("orders_raw"))
         rule = self.order_rule
-        customers = self.customers
-        target = self.orders_cleaned
-        written = []
+        customers, target = self.customers, self.orders_cleaned
+        if not target.exists():
+            VersionedTable.create(self.spark, target.root, clean_orders(self.spark.createDataFrame([], raw), customers.read()).schema)
+        before = target.entry().rows_after
 
         def sink(batch: DataFrame, batch_id: int) -> None:
-            if target.exists() and target.last_txn("orders_cleaned") >= batch_id:
-                return
-            # counted before the write: a batch without any valid row would leave nothing to count on
-            quality = rule_counts(batch, [rule])
-            out = clean_orders(batch.filter(rule.passes()) if rule.action == "drop" else batch, customers.read())
-            txn = {"app": "orders_cleaned", "id": batch_id}
-            if not target.exists():
-                VersionedTable.create(batch.sparkSession, target.root, out.schema)
-            m = target.append(out, operation="stream_append", txn=txn, quality=quality)
-            written.append(m.affected_rows)
+            if target.entry().batch < batch_id:
+                checked = expect(batch, [rule])
+                target.append(clean_orders(checked.df, customers.read()), "stream_append", batch=batch_id, quality=checked.metrics)
 
         try:
             run_foreach_batch(stream, sink, self.checkpoint("orders_cleaned"))
         finally:
             self._log_quality(target, "orders_cleaned", round_no, run_id)
-        if not target.exists():
-            VersionedTable.create(self.spark, target.root, clean_orders(self.spark.createDataFrame([], raw), self.customers.read()).schema)
-        return sum(written)
+        return target.entry().rows_after - before
 
     def refresh_country_tables(self) -> dict[str, int]:
         """Recomputed: daily books per customer for each gold country."""
         cleaned = self.orders_cleaned.read()
-        out = {}
-        for name, country in COUNTRY_TABLES:
-            df = country_daily(cleaned, country)
-            t = self.gold[name]
-            m = t.overwrite(df, operation="refresh") if t.exists() else self._create(t, df)
-            out[name] = m.affected_rows
-        return out
+        return {name: self._refresh(self.gold[name], country_daily(cleaned, country)) for name, country in COUNTRY_TABLES}
 
     def refresh_books_bronze(self) -> int:
         """Incremental: new change files, every field kept as text."""
@@ -250,41 +223,30 @@ class BookstoreLiveTables:
             F.col("row_time").try_cast("timestamp").alias("row_time"),
             "landed_file",
         )
-        state = self.books
-        applied = []
-
-        def sink(batch: DataFrame, batch_id: int) -> None:
-            if state.apply_batch(batch, batch_id, app_id="books_silver"):
-                applied.append(batch_id)
-
-        run_foreach_batch(typed, sink, self.checkpoint("books_silver"))
-        if not state.current.exists():
-            empty = self.spark.createDataFrame([], typed.schema)
-            state.apply_batch(empty, -1, app_id="books_silver_init")
-        return len(applied)
+        current = apply_changes(typed, ["book_id"], "row_time", F.col("row_status") == "DELETE", CONTROL_COLUMNS)
+        if not self.books.exists():
+            VersionedTable.create(self.spark, self.books.root, current.schema)
+        before = self.books.entry().version
+        run_foreach_batch(current, replace_each_batch(self.books), self.checkpoint("books_silver"), "complete")
+        now = self.books.entry()
+        return now.affected_rows if now.version > before else 0
 
     def refresh_author_counts(self) -> int:
-        df = author_counts(self.books.read())
-        t = self.author_counts
-        m = t.overwrite(df, operation="refresh") if t.exists() else self._create(t, df)
-        return m.affected_rows
+        return self._refresh(self.author_counts, author_counts(self.books.read()))
 
     # --------------------------------------------------------------- refresh
 
     def row_count(self, dataset: str) -> int:
         if dataset in ("orders_raw", "books_bronze"):
             return self.spark.read.parquet(self.folder(dataset)).count()
-        if dataset == "customers":
-            return self.customers.manifest().rows
-        if dataset == "orders_cleaned":
-            return self.orders_cleaned.manifest().rows
-        if dataset in self.gold:
-            return self.gold[dataset].manifest().rows
-        if dataset == "books_silver":
-            return self.books.current.manifest().rows
-        if dataset == "author_counts_state":
-            return self.author_counts.manifest().rows
-        raise KeyError(dataset)
+        tables = {
+            "customers": self.customers,
+            "orders_cleaned": self.orders_cleaned,
+            "books_silver": self.books,
+            "author_counts_state": self.author_counts,
+            **self.gold,
+        }
+        return tables[dataset].entry().rows_after
 
     def refresh(self, round_no: int | None = None, datasets: list[str] | None = None) -> str:
         """Refresh the datasets (default: all) in dependency order; returns the run id."""
@@ -305,7 +267,7 @@ class BookstoreLiveTables:
             "customers": lambda: self.refresh_customers(),
             "orders_cleaned": lambda: self.refresh_orders_cleaned(round_no, run_id),
             "cn_daily_customer_books": lambda: self.refresh_country_tables()["cn_daily_customer_books"],
-            "fr_daily_customer_books": lambda: self.gold["fr_daily_customer_books"].manifest().affected_rows,
+            "fr_daily_customer_books": lambda: self.gold["fr_daily_customer_books"].entry().affected_rows,
             "books_bronze": lambda: self.refresh_books_bronze(),
             "books_silver": lambda: self.refresh_books_silver(),
             "author_counts_state": lambda: self.refresh_author_counts(),
@@ -335,13 +297,13 @@ class BookstoreLiveTables:
             return
         logged = self.log.last_quality_version(dataset)
         for version in (v for v in table.versions() if v > logged):
-            for q in table.manifest(version).parameters.get("quality", []):
+            for q in table.entry(version).parameters.get("quality", []):
                 self.log.add(run_id, dataset, "data_quality", round_no, rule=q["rule"], passed=q["passed"], failed=q["failed"],
                              message=f"version {version}")
 
-    def _create(self, table: VersionedTable, df: DataFrame):
-        VersionedTable.create_from(df, table.root, operation="refresh")
-        return table.manifest()
+    def _refresh(self, table: VersionedTable, df: DataFrame) -> int:
+        """Let ``df`` replace the table's rows; returns their number."""
+        return VersionedTable.create_or_replace(df, table.root, operation="refresh").entry().rows_after
 
     def _register(self, dataset: str, comment: str) -> None:
         name = self.table_name(dataset)

@@ -107,13 +107,13 @@ def refresh_silver(spark: SparkSession, bronze_stream: DataFrame, customers: Dat
 def refresh_gold(spark: SparkSession, silver_stream: DataFrame, gold: VersionedTable, checkpoint: str) -> int:
     """Complete-mode daily totals over all silver rows; each batch replaces gold."""
     agg = daily_books(silver_stream)
-    return run_foreach_batch(agg, replace_each_batch(gold, "gold"), checkpoint, output_mode="complete")
+    return run_foreach_batch(agg, replace_each_batch(gold), checkpoint, output_mode="complete")
 
 
 def running_count(stream: DataFrame, table: VersionedTable, checkpoint: str, trigger: dict | None = None):
     """Keep ``row_count`` -- rows read so far -- current in ``table``."""
     counts = stream.groupBy().agg(F.count(F.lit(1)).alias("row_count"))
-    return run_foreach_batch(counts, replace_each_batch(table, "running_count"), checkpoint, "complete", trigger)
+    return run_foreach_batch(counts, replace_each_batch(table), checkpoint, "complete", trigger)
 
 
 def stream_folder(spark: SparkSession, folder: str) -> DataFrame:

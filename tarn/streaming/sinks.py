@@ -1,7 +1,7 @@
 """``foreachBatch`` sinks into versioned tables that are safe to replay.
 
 A micro-batch can be delivered twice after a failure.  Appends record the
-batch id in the table's manifest and skip a batch id already committed; a
+number of the batch in the table's history and skip one that it includes; a
 complete-mode result replaces the table, which is naturally idempotent.
 """
 
@@ -16,11 +16,19 @@ from tarn.operators.versioned import VersionedTable
 from tarn.streaming.ingest import drain
 
 
-def replace_each_batch(table: VersionedTable, app_id: str) -> Callable[[DataFrame, int], None]:
+def replace_each_batch(table: VersionedTable) -> Callable[[DataFrame, int], None]:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if not table.exists():
-            VersionedTable.create(batch.sparkSession, table.root, batch.schema)
-        table.overwrite(batch, operation="stream_complete", txn={"app": app_id, "id": batch_id})
+        VersionedTable.create_or_replace(batch, table.root, operation="stream_complete")
+
+    return sink
+
+
+def append_each_batch(table: VersionedTable, operation: str = "stream_append") -> Callable[[DataFrame, int], None]:
+    """Append to a table that exists."""
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        if table.entry().batch < batch_id:
+            table.append(batch, operation, batch=batch_id)
 
     return sink
 

@@ -2,18 +2,18 @@
 
 import datetime as dt
 import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
-from tarn.operators.cdc import ChangeState, apply_changes
+from tarn.operators.cdc import apply_changes
 from tarn.operators.merge import MergeConflictError, merge
 from tarn.operators.quality import Expectation, ExpectationFailed, expect
 from tarn.operators.versioned import RETENTION_CHECK_CONF, RetentionCheckError, VersionError, VersionedTable
 from tarn.sources.copy_into import copy_new_files
 from tarn.streaming.ingest import ingest_folder
 from tarn.streaming.medallion import ORDERS_SCHEMA
+from tarn.streaming.sinks import append_each_batch, replace_each_batch, run_foreach_batch
 
 CHANGE_DDL = "book_id string, title string, author string, category string, price double, row_status string, row_time timestamp, landed_file string"
 
@@ -47,15 +47,34 @@ def test_apply_changes_latest_wins_and_deletes_remove(spark):
 
 
 @pytest.mark.parametrize("order", [["01.json", "02.json", "03.json"], ["03.json", "01.json", "02.json"], ["02.json", "03.json", "01.json"]])
-def test_change_state_equals_batch_for_any_arrival_order(spark, tmp_dir, order):
+def test_streamed_changes_equal_the_batch_for_any_arrival_order(spark, tmp_dir, order):
     df = changes(spark)
-    state = ChangeState(spark, f"{tmp_dir}/{uuid.uuid4().hex}", ["book_id"], "row_time",
-                        F.col("row_status") == "DELETE", ["row_status", "row_time", "landed_file"], buckets=4)
+    source, table = f"{tmp_dir}/changes", VersionedTable(spark, f"{tmp_dir}/books")
     for i, f in enumerate(order):
-        assert state.apply_batch(df.filter(F.col("landed_file") == f), i)
-    assert not state.apply_batch(df, 1)  # a replayed batch id changes nothing
-    want = sorted(tuple(r) for r in apply(df).collect())
-    assert sorted(tuple(r) for r in state.read().collect()) == want
+        df.filter(F.col("landed_file") == f).write.mode("append").parquet(source)
+        run_foreach_batch(apply(spark.readStream.schema(df.schema).parquet(source)), replace_each_batch(table), f"{tmp_dir}/checkpoint", "complete")
+        seen = sorted(tuple(r) for r in apply(df.filter(F.col("landed_file").isin(order[: i + 1]))).collect())
+        assert sorted(tuple(r) for r in table.read().collect()) == seen
+    run_foreach_batch(apply(spark.readStream.schema(df.schema).parquet(source)), replace_each_batch(table), f"{tmp_dir}/checkpoint", "complete")
+    assert sorted(tuple(r) for r in table.read().collect()) == seen  # a restart with nothing new
+
+
+def test_replayed_batches_are_added_once(spark, tmp_dir):
+    table = VersionedTable.create(spark, f"{tmp_dir}/t", "id bigint")
+    sink = append_each_batch(table)
+    for batch_id in (0, 0, 1, 1):
+        sink(spark.range(3), batch_id)
+    table.restore(1)
+    sink(spark.range(3), 1)
+    assert table.read().count() == 3 and table.read(2).count() == 6
+
+
+def test_a_write_that_failed_is_never_read(spark, tmp_dir):
+    table = VersionedTable.create_from(spark.range(3), f"{tmp_dir}/t")
+    spark.range(5).write.parquet(f"{tmp_dir}/t/rows/version=1")  # written, but its history line is missing
+    assert table.read().count() == 3
+    table.append(spark.range(2))
+    assert table.versions() == [0, 2] and table.read().count() == 5
 
 
 def test_versioned_table_sequence_history_restore_and_retention(spark, tmp_dir):
@@ -90,7 +109,7 @@ def test_conditional_delete_keeps_null_predicate_rows(spark, tmp_dir):
     t = VersionedTable.create_from(rows, f"{tmp_dir}/t")
     t.delete(F.col("v") > 2)
     assert sorted(r.id for r in t.read().collect()) == [1, 2]
-    assert t.manifest().affected_rows == 1
+    assert t.entry().affected_rows == 1
 
 
 def test_compaction_reduces_files_and_keeps_rows(spark, tmp_dir):
@@ -165,7 +184,7 @@ def test_merge_counts_are_recorded_in_the_version(spark, tmp_dir):
     t = VersionedTable.create_from(target, f"{tmp_dir}/cat")
     res = merge(t, delivery, ["book_id", "title"], insert_when=F.col("s.category") == "Computer Science")
     assert (res.inserted, res.updated) == (3, 0)
-    assert t.manifest().parameters["inserted"] == 3
+    assert t.entry().parameters["inserted"] == 3
     assert merge(t, delivery, ["book_id", "title"], insert_when=F.col("s.category") == "Computer Science").inserted == 0
     assert t.read().count() == 4
 

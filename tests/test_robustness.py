@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarn.functions.columns import parse_profile, parse_profile_with_sample_schema
-from tarn.operators.cdc import ChangeState
 from tarn.operators.layout import zorder_value
 from tarn.operators.merge import merge
 from tarn.operators.versioned import VersionedTable
@@ -57,28 +56,6 @@ def test_rows_are_counted_over_all_batches(spark, tmp_path):
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
 
 
-@pytest.mark.parametrize("rewrite", ["compact", "cluster", "delete", "grow"])
-def test_change_tables_survive_rewrites(spark, tmp_dir, monkeypatch, rewrite):
-    state = ChangeState(spark, tmp_dir, ["k"], "t", F.col("op") == "D", ["op", "t"], buckets=4)
-
-    def batch(*rows):
-        return spark.createDataFrame(rows, "k string, v int, op string, t int")
-
-    state.apply_batch(batch(*[(k, 1, "U", 1) for k in "abcdefgh"]), 0)
-    for table in (state.state, state.current):
-        if rewrite == "compact":
-            table.compact()
-        elif rewrite == "cluster":
-            table.cluster_by(["v"])
-        elif rewrite == "delete":
-            table.delete(F.col("k") == "h")
-    if rewrite == "grow":
-        monkeypatch.setattr("tarn.operators.cdc.BUCKET_BYTES", 200)
-    state.apply_batch(batch(("a", 2, "U", 2), ("b", 0, "D", 2), ("c", 0, "U", 0), ("h", 1, "U", 3)), 1)
-    assert sorted(map(tuple, state.read().collect())) == [("a", 2), *[(k, 1) for k in "cdefgh"]]
-    assert (state.buckets > 4) == (rewrite == "grow")
-
-
 def test_tables_are_replaced_with_their_columns(spark, tmp_dir):
     VersionedTable.create_or_replace(people(spark, [(1, "a", 1.0)]), f"{tmp_dir}/t")
     table = VersionedTable.create_or_replace(spark.range(3), f"{tmp_dir}/t")
