@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm import mixing, quality, secrets, simhash, tokenizing
-from tarn.llm.common import saved
-from tarn.session import read_table
+from tarn.operators.versioned import VersionedTable
+from tarn.session import read_table, stored_table_dir, unique_name
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +51,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``."""
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``.
+
+    A run with a ``name`` that stopped can be called again with the same name and
+    tables: it goes on after the last stage that was written whole.
+    """
+    folder = f"{stored_table_dir(spark, 'corpus_runs')}/{name or unique_name('run')}"
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "_").replace("-", "_"))
+    for label, stage in STAGES:
+        step = VersionedTable(spark, f"{folder}/{label.replace(' ', '_')}")
+        if not step.exists():
+            VersionedTable.create_from(stage(spark, docs, sf_dir), step.root)
+        docs = step.read()
     return docs
