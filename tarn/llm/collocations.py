@@ -3,8 +3,8 @@
 Every word opens one window of the longest phrase length, padded where its
 piece of text ends.  Only these windows are counted; ROLLUP then sums the
 counts of all shorter phrases, which are prefixes of windows.  Most windows
-occur once.  So pairs of words are counted by their hashes first, and a window
-ends as well where the next pair is too rare for any reported phrase.
+occur once.  So phrases are counted by their hashes first, and a window ends
+as well where one more word would make it too rare to be reported.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tarn.llm.common import saved
+from tarn.llm.common import saved, whole_groups
 from tarn.session import read_table
 
 #: Characters that no phrase crosses; spaces and tabs part words.
@@ -32,7 +32,7 @@ TOP = 2000
 PARTS = 64
 #: Words of a language that a task counts at a time.
 CHUNK = 500_000
-#: Logarithm of the bits that mark frequent pairs: 16 MB at any size.  If they fill up, more rare windows are counted.
+#: Logarithm of the bits that mark frequent phrases: 16 MB at any size.  If they fill up, more rare windows are counted.
 FILTER_BITS = 27
 
 _PLAIN = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ")
@@ -74,53 +74,86 @@ def numbered_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.
     yield from map(chunk, list(held))
 
 
-def pair_codes(lang: str, words: list[str], first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A hash of each pair of numbered words in a language."""
+def phrase_codes(lang: str, numbers: np.ndarray, words: list[str], max_words: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For 2 to ``max_words`` words: the places where a phrase of that length starts, and a hash of each phrase."""
     seed = xxhash.xxh32_intdigest(lang)
-    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
-    mixed = hashes[first] * np.uint64(0x9E3779B97F4A7C15) + hashes[second]
-    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(1)
+    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)[numbers]
+    starts = np.flatnonzero(numbers != _END)
+    codes = hashes[starts]
+    for ahead in range(1, max_words):
+        inside = numbers[starts + ahead] != _END  # the last number is an end
+        starts = starts[inside]
+        codes = codes[inside] * np.uint64(0x9E3779B97F4A7C15) + hashes[starts + ahead]
+        codes = (codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        codes ^= codes >> np.uint64(32)
+        yield starts, codes
 
 
-def frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """Bits that are set for the hash of every pair of words found ``min_count`` times or more."""
+def filter_bits(codes: np.ndarray) -> np.ndarray:
+    """The bit of the filter that stands for each 32-bit code within its slot."""
+    return codes & np.uint64((1 << FILTER_BITS) - 1)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def frequent_phrases(texts: DataFrame, max_words: int, min_count: int) -> np.ndarray:
+    """Bits that are set for the hash of every phrase of 2 to ``max_words`` words found ``min_count`` times or more.
+
+    Hashes are dealt to as many slots as there are shuffle partitions, and
+    travel as 4 bytes each; a task sorts one slot at a time.  Phrases whose
+    hashes agree are counted together, which can only set more bits.
+    """
+    slots = np.uint64(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    half = np.uint64(32)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, numbers, words in numbered_words(batches):
-            inside = (numbers[:-1] != _END) & (numbers[1:] != _END)
-            codes, counts = np.unique(pair_codes(lang, words, numbers[:-1][inside], numbers[1:][inside]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(counts.astype(np.int32))], ["code", "n"])
-
-    pairs = texts.mapInArrow(count, "code long, n int").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    bit = F.shiftrightunsigned("code", 63 - FILTER_BITS)
-    cells = pairs.groupBy(F.shiftright(bit, 6).cast("int").alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {63 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-    found = cells.toArrow()
+            codes = np.concatenate([c for _, c in phrase_codes(lang, numbers, words, max_words)])
+            codes = np.sort((codes >> half) % slots << half | codes & np.uint64(0xFFFFFFFF))
+            codes = np.r_[codes[:min_count], codes[min_count:][codes[min_count:] != codes[:-min_count]]]  # more repeats tell nothing
+            slot = (codes >> half).astype(np.int32)
+            cuts = np.r_[0, np.flatnonzero(np.diff(slot)) + 1, len(slot)]
+            low = codes.astype(np.uint32)
+            if len(low):
+                packed = [low[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(slot[cuts[:-1]]), pa.array(packed, pa.binary())], ["slot", "codes"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "slot", 1):
+            slot = table["slot"].to_numpy()
+            cuts = np.r_[0, np.flatnonzero(np.diff(slot)) + 1, len(slot)]
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                codes = np.sort(np.frombuffer(b"".join(table["codes"].slice(low, high - low).to_pylist()), np.uint32))
+                frequent = codes[min_count - 1 :][codes[min_count - 1 :] == codes[: len(codes) - min_count + 1]]
+                bit = filter_bits(np.unique(frequent).astype(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(bit.astype(np.int64))], ["bit"])
+
+    found = texts.mapInArrow(deal, "slot int, codes binary").repartition("slot").sortWithinPartitions("slot").mapInArrow(count, "bit long")
+    cells = found.groupBy(F.shiftright("bit", 6).cast("int").alias("cell")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
-    bits[found["cell"].to_numpy()] = found["bits"].to_numpy()
+    bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
     return bits.view(np.uint64)
 
 
 def windows(texts: DataFrame, max_words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """Counted windows ``(lang, w1, w2, ..., n)`` of ``(lang, text)``: each word with those after it, padded with ``""``.
 
-    A window ends with its piece of text, and before a pair of words that is
-    found less than ``min_count`` times.  Windows are counted within chunks.
+    A window ends with its piece of text, and before a word that would make it
+    a phrase found less than ``min_count`` times.  Windows are counted within chunks.
     """
     columns = [f"w{i + 1}" for i in range(max_words)]
-    shared = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, min_count))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent_phrases(texts, max_words, min_count))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for lang, numbers, words in numbered_words(batches):
-            follow = np.append(numbers[1:], _END)
-            code = pair_codes(lang, words, numbers, follow) >> np.uint64(63 - FILTER_BITS)
-            joined = (bits[code >> np.uint64(6)] >> (code & np.uint64(63)) & np.uint64(1)).astype(bool) & (numbers != _END) & (follow != _END)
             starts = np.flatnonzero(numbers != _END)
-            window, going = [numbers[starts]], np.ones(len(starts), bool)
+            window, going = [numbers[starts]], np.ones(len(numbers), bool)
             codes = window[0]
-            for ahead in range(1, max_words):
-                going &= joined[np.minimum(starts + ahead - 1, len(numbers) - 1)]
-                window.append(np.where(going, numbers[np.minimum(starts + ahead, len(numbers) - 1)], _PAD))
+            for ahead, (places, hashes) in enumerate(phrase_codes(lang, numbers, words, max_words), 1):
+                bit = filter_bits(hashes)
+                frequent = np.zeros(len(numbers), bool)
+                frequent[places] = (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+                going &= frequent
+                window.append(np.where(going[starts], numbers[np.minimum(starts + ahead, len(numbers) - 1)], _PAD))
                 codes = np.unique(codes, return_inverse=True)[1] * len(words) + window[-1]
             _, place, counts = np.unique(codes, return_index=True, return_counts=True)
             names = pa.array(words, pa.string())
