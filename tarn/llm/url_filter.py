@@ -20,16 +20,37 @@ from pyspark.sql import functions as F
 
 from tarn.session import read_table
 
-#: Terms that block a URL on their own.
-STRICT_TERMS = (
-    "bestiality", "blowjob", "camgirls", "casino", "casinos", "escorts", "hentai", "milf", "onlinecasino", "porn",
-    "porno", "pornos", "sexcam", "sexcams", "viagra", "warez", "xxx",
+#: Terms that block a URL on their own.  A hyphen stands for anything between two words of a phrase;
+#: general words such as "free" count only in phrases.
+ADULT_TERMS = (
+    "adult-cams", "adult-dating", "adult-x", "adultfriendfinder", "bangbros", "bdsm", "bestiality", "blowjob", "blowjobs",
+    "brazzers", "bukkake", "camgirl", "camgirls", "camsex", "chaturbate", "creampie", "cumshot", "deepthroat", "escorts",
+    "fleshlight", "freeporn", "gangbang", "gayporn", "handjob", "hentai", "livejasmin", "livesex", "milf", "milfs", "onlyfans-leak",
+    "phonesex", "porn", "porned", "pornhub", "porno", "pornos", "pornstar", "pornstars", "pornvideos", "redtube", "rule34",
+    "sexcam", "sexcams", "sexchat", "sexshop", "sextape", "sexvideos", "spankbang", "stripchat", "threesome", "upskirt",
+    "webcamsex", "x-rated", "xhamster", "xnxx", "xvideos", "xxx", "youporn",
 )
+GAMBLING_TERMS = (
+    "baccarat", "bet-now", "bet365", "betonline", "blackjack", "bookmaker-bonus", "casino", "casinos", "free-bets", "free-spins",
+    "freebets", "freespins", "jackpot-slots", "online-betting", "onlinecasino", "online-poker", "pokerstars", "slot-machines",
+    "slots-bonus", "sportsbook", "videopoker",
+)
+SPAM_TERMS = (
+    "ads-track", "ads-tracker", "adserver", "buy-backlinks", "buy-followers", "cheap-meds", "cheap-pills", "cheap-viagra",
+    "click-farm", "content-farm", "doubleclick", "essay-writing-service", "fake-id", "generic-cialis", "levitra", "link-farm",
+    "payday-loan", "payday-loans", "penis-enlargement", "replica-watches", "spam-farm", "viagra",
+)
+PIRACY_TERMS = (
+    "cracked-apk", "crackz", "free-torrent", "keygen", "keygens", "nulled", "piratebay", "serial-keys", "serialz", "thepiratebay",
+    "warez",
+)
+STRICT_TERMS = ADULT_TERMS + GAMBLING_TERMS + SPAM_TERMS + PIRACY_TERMS
 #: Terms that are suspicious only together with others.
 SOFT_TERMS = (
-    "ads", "adult", "adults", "bet", "bets", "betting", "bonus", "cam", "cams", "cheap", "cialis", "crack", "dating",
-    "erotic", "escort", "farm", "free", "gambling", "hot", "loans", "naked", "nude", "pills", "poker", "sex", "sexy",
-    "slots", "spam", "torrent", "track", "tracker", "win", "x",
+    "adult", "adults", "amateur", "babes", "bet", "bets", "betting", "bingo", "bonus", "boobs", "busty", "cam", "cams", "cheap",
+    "cialis", "crack", "cracked", "dildo", "erotic", "erotica", "escort", "fetish", "gambling", "horny", "jackpot", "kinky", "lesbians",
+    "lingerie", "loans", "lottery", "naked", "nude", "nudes", "nsfw", "orgasm", "pills", "poker", "roulette", "sex", "sexy", "slots",
+    "slut", "spam", "stripper", "torrent", "torrents", "wager", "webcam", "webcams",
 )
 MIN_SOFT = 2
 
@@ -44,6 +65,7 @@ RULES = (
 
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 _HOST = re.compile(r"([^/?#]*)([^?#]*)")
+_BETWEEN = re.compile(r"[\W_]+")
 
 
 def split_url(url: str | None) -> tuple[str, str]:
@@ -77,6 +99,7 @@ def vocabulary(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Automa
 
 def count_terms(text: str, automaton: ahocorasick.Automaton) -> tuple[int, int]:
     """Different strict and soft terms that stand in ``text`` as whole words."""
+    text = _BETWEEN.sub("-", text)
     hits = set()
     for end, (kind, term) in automaton.iter(text):
         start = end + 1 - len(term)
