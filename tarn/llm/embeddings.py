@@ -20,16 +20,24 @@ from tarn.llm.common import components, join_labels, saved, small_side, whole_gr
 from tarn.session import read_table
 
 MIN_COSINE = 0.98
-#: Vectors from which codebooks and the search radius are fitted, at most.
-SAMPLE = 10_000
+#: Vectors from which codebooks and the search radius are fitted: this many, or :data:`PER_CODE` for each code if that is more.
+SAMPLE, PER_CODE = 10_000, 4
 #: Share of the near neighbours that the search should reach.
 TARGET_RECALL = 0.9999
-#: Vectors per cell to aim at, and the largest codebook of one half.
-PER_CELL, MAX_CODES = 50, 512
+#: Vectors per cell to aim at; the codebooks of both halves grow with the square root of the table.
+PER_CELL = 50
+#: Distances between vectors and codes that are held at once.
+DISTANCES = 5_000_000
 #: Visitors of a cell, and vectors at home in it, that a task compares at once; larger cells are split into pairs of blocks.
 BLOCK = 20_000
 
 
+def slices(vectors: np.ndarray, codes: int) -> Iterator[np.ndarray]:
+    """Parts of ``vectors`` whose distances to all codes fit in memory."""
+    step = max(1, DISTANCES // codes)
+    return (vectors[low : low + step] for low in range(0, len(vectors), step))
+
+
 class MultiIndex:
     """Codebooks for both halves of unit vectors and the radius of the search."""
 
@@ -37,20 +45,19 @@ class MultiIndex:
         self.half = sample.shape[1] // 2
         random = np.random.default_rng(0)
         self.books = [self._cluster(part, min(codes, len(sample)), random) for part in self._halves(sample)]
-        self.gaps = []
-        for book in self.books:
-            gap = np.sqrt(((book[:, None] - book[None]) ** 2).sum(2))
-            self.gaps.append(np.where(gap > 0, gap, 1.0))
         # neighbours in random directions, just near enough to count
         other = random.normal(size=sample.shape)
         other -= (other * sample).sum(1, keepdims=True) * sample
         other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-12)
         near = min_cosine * sample + np.sqrt(1 - min_cosine**2) * other
-        (home_a, cost_a), (home_b, cost_b) = self.borders(sample), self.borders(near)
-        every = np.arange(len(sample))
-        forth = cost_a[0][every, home_b[0]] + cost_a[1][every, home_b[1]]
-        back = cost_b[0][every, home_a[0]] + cost_b[1][every, home_a[1]]
-        self.radius = float(np.quantile(np.minimum(forth, back), target_recall)) + 1e-4
+        reached = []
+        for part, near_part in zip(slices(sample, codes), slices(near, codes)):
+            (home_a, cost_a), (home_b, cost_b) = self.borders(part), self.borders(near_part)
+            every = np.arange(len(part))
+            forth = cost_a[0][every, home_b[0]] + cost_a[1][every, home_b[1]]
+            back = cost_b[0][every, home_a[0]] + cost_b[1][every, home_a[1]]
+            reached.append(np.minimum(forth, back))
+        self.radius = float(np.quantile(np.concatenate(reached), target_recall)) + 1e-4
 
     def _halves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return vectors[:, : self.half], vectors[:, self.half :]
@@ -59,7 +66,7 @@ class MultiIndex:
     def _cluster(part: np.ndarray, codes: int, random: np.random.Generator) -> np.ndarray:
         book = part[random.choice(len(part), codes, replace=False)].copy()
         for _ in range(10):
-            nearest = ((book**2).sum(1) - 2 * part @ book.T).argmin(1)
+            nearest = np.concatenate([((book**2).sum(1) - 2 * some @ book.T).argmin(1) for some in slices(part, codes)])
             sums = np.zeros_like(book)
             np.add.at(sums, nearest, part)
             counts = np.bincount(nearest, minlength=codes)
@@ -69,12 +76,16 @@ class MultiIndex:
     def borders(self, vectors: np.ndarray) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """For each half: the nearest code, and the squared distance to the border of every other code's area."""
         homes, costs = [], []
-        for part, book, gap in zip(self._halves(vectors), self.books, self.gaps):
-            distance = (book**2).sum(1) - 2 * part @ book.T
+        for part, book in zip(self._halves(vectors), self.books):
+            norms = (book**2).sum(1)
+            distance = norms - 2 * part @ book.T
             home = distance.argmin(1)
             beyond = distance - distance[np.arange(len(part)), home][:, None]
+            used, place = np.unique(home, return_inverse=True)
+            gap = np.sqrt(np.maximum(norms[used, None] + norms - 2 * book[used] @ book.T, 0))
+            gap[gap < 1e-6] = 1.0  # the code itself and its copies
             homes.append(home)
-            costs.append((beyond / (2 * gap[home])) ** 2)
+            costs.append((beyond / (2 * gap[place])) ** 2)
         return homes, costs
 
     def cells(self, vectors: np.ndarray) -> list[list[int]]:
@@ -83,10 +94,9 @@ class MultiIndex:
         Both halves' codes are sorted by cost, and a heap walks the grid of
         sums from the smallest on until the radius.
         """
-        _, costs = self.borders(vectors)
         size = len(self.books[1])
         found = []
-        for first, second in zip(*costs):
+        for first, second in (pair for part in slices(vectors, size) for pair in zip(*self.borders(part)[1])):
             rows, columns = (np.flatnonzero(c <= self.radius) for c in (first, second))
             rows, columns = rows[np.argsort(first[rows])].tolist(), columns[np.argsort(second[columns])].tolist()
             heap, seen = [(first[rows[0]] + second[columns[0]], 0, 0)], []
@@ -155,8 +165,8 @@ def near_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE, target_reca
     found = None
     for length in lengths:
         own = vectors.where(F.size("embedding") == length)
-        sample = own.orderBy("node").limit(SAMPLE).select("embedding").toArrow()["embedding"]
-        codes = int(min(MAX_CODES, max(2, (own.count() / PER_CELL) ** 0.5)))
+        codes = int(max(2, (own.count() / PER_CELL) ** 0.5))
+        sample = own.orderBy("node").limit(max(SAMPLE, PER_CODE * codes)).select("embedding").toArrow()["embedding"]
         index = MultiIndex(unit(sample), codes, min_cosine, target_recall)
         links = _links(own, spark.sparkContext.broadcast(index), min_cosine)
         found = links if found is None else found.union(links)

@@ -223,3 +223,19 @@ def test_shards(spark, sf_odd, tmp_dir):
     texts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id long, text string")
     assert rewrite_affected(texts, plan, "id", f"{tmp_dir}/shards") == [0, 1]
     assert sorted((r.id, r.shard) for r in spark.read.parquet(f"{tmp_dir}/shards").collect()) == [(1, 0), (2, 1)]
+
+
+def test_index_with_many_codes_keeps_recall():
+    random = np.random.default_rng(3)
+    vectors = random.normal(size=(6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    noise = random.normal(size=vectors.shape)
+    near = vectors + 0.17 * noise / np.linalg.norm(noise, axis=1, keepdims=True)
+    near /= np.linalg.norm(near, axis=1, keepdims=True)
+    index = embeddings.MultiIndex(vectors[:4000], 1000, 0.98, 0.9999)
+    assert [len(book) for book in index.books] == [1000, 1000]
+    ours, theirs = index.cells(vectors[4000:]), index.cells(near[4000:])
+    cosines = (vectors * near).sum(1)[4000:]
+    # a pair is compared if either of both vectors visits the other's home
+    met = [b[0] in a or a[0] in b for a, b, cosine in zip(ours, theirs, cosines) if cosine >= 0.98]
+    assert len(met) > 1900 and sum(met) / len(met) >= 0.99
