@@ -220,8 +220,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, shard_pieces: int = S
     (null comes first) or an earlier start in the same document.  Returns
     ``(doc_id, kept binary, n_bytes, n_spans)``.  Rows that agree in id and text
     are one document and get equal results; of other rows with one id, the
-    order is fixed by a hash of the text.
+    order is fixed by a hash of the text.  ``length`` is from 24 to 278, as a
+    run of windows is counted in 8 bits.
     """
+    if not GRAM <= length < GRAM + 255:
+        raise ValueError(f"length must be from {GRAM} to {GRAM + 254}, not {length}")
     texts = _named_texts(docs)
     source = texts.where(F.octet_length("text") >= length)
     counts = source.mapInArrow(_piece_rows(length, False), "hash long, n int")

@@ -57,3 +57,16 @@ def test_empty_table_and_repeated_rows(spark):
     assert without_repeats(none).count() == 0
     twice = spark.createDataFrame([(1, "abc " * 9 + "d" * 90)] * 2, "doc_id long, text string")
     assert [r.n_spans for r in without_repeats(twice).collect()] == [0, 0]
+
+
+@pytest.mark.parametrize("length", [23, 279])
+def test_lengths_out_of_range_are_refused(spark, length):
+    with pytest.raises(ValueError, match="length must be"):
+        without_repeats(spark.createDataFrame([], "doc_id long, text string"), length)
+
+
+def test_longest_length(spark):
+    rows = [(1, "".join(map(str, range(400)))), (2, "x" + "".join(map(str, range(400))))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, bytes(r.kept), r.n_bytes, r.n_spans) for r in without_repeats(docs, 278).collect()]
+    assert sorted(got, key=repr) == expected(rows, 278)
