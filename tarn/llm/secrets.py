@@ -106,17 +106,27 @@ def secret_spans(text: str | Column) -> Column:
 
 
 def redact(text: str | Column, spans: str | Column, mark: str = "[secret]") -> Column:
-    """The text with each run of overlapping spans replaced by ``mark``; ``spans`` come sorted by start."""
-    text, spans = (F.col(c) if isinstance(c, str) else c for c in (text, spans))
-    start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
+    """The text with each run of overlapping spans replaced by ``mark``; ``spans`` come sorted by start.
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        fresh = F.when((span["start"] >= done["at"]) | (done["at"] == 0), F.lit(mark)).otherwise(F.lit(""))
-        return F.struct(F.concat(done["out"], gap, fresh).alias("out"), F.greatest(done["at"], span["end"]).alias("at"))
+    Only texts with spans are sent to Python, and each is copied once, however many spans it has.
+    """
+    text, spans = (F.col(c) if isinstance(c, str) else c for c in (text, spans))
 
-    clean = F.aggregate(spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, clean).otherwise(text)
+    @F.arrow_udf("string")
+    def clean(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, starts, ends in batches:
+            rows = []
+            for old, first, last in zip(texts, starts, ends):
+                old, parts, at = old.as_py(), [], 0
+                for start, end in zip(first.as_py() or (), last.as_py() or ()) if old else ():
+                    if start >= at:
+                        parts += [old[at:start], mark]
+                    at = max(at, end)
+                rows.append("".join(parts) + old[at:] if parts else old)
+            yield pa.array(rows, pa.string())
+
+    marked = F.size(spans) > 0
+    return F.when(marked, clean(F.when(marked, text), spans["start"], spans["end"])).otherwise(text)
 
 
 def without_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
