@@ -18,7 +18,6 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.llm.common import free_name
 from tarn.session import read_table
 
 ASSIGN = re.compile(
@@ -105,35 +104,28 @@ def secret_spans(text: str | Column) -> Column:
     return scan(text)
 
 
-def redact(text: str | Column, spans: str | Column, mark: str = "[secret]") -> Column:
-    """The text with each run of overlapping spans replaced by ``mark``; ``spans`` come sorted by start.
+def redact(text: str | None, spans: list[tuple[str, int, int]], mark: str = "[secret]") -> str | None:
+    """The text with each run of overlapping spans replaced by ``mark``; ``spans`` come sorted by start."""
+    parts, at = [], 0
+    for _, start, end in spans:
+        if start >= at:
+            parts += [text[at:start], mark]
+        at = max(at, end)
+    return "".join(parts) + text[at:] if parts else text
 
-    Only texts with spans are sent to Python, and each is copied once, however many spans it has.
+
+def without_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with every secret in the text replaced by a mark; rows and columns stay.
+
+    Secrets are found and replaced in one call, so that a task needs one Python worker.
     """
-    text, spans = (F.col(c) if isinstance(c, str) else c for c in (text, spans))
 
     @F.arrow_udf("string")
-    def clean(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, starts, ends in batches:
-            rows = []
-            for old, first, last in zip(texts, starts, ends):
-                old, parts, at = old.as_py(), [], 0
-                for start, end in zip(first.as_py() or (), last.as_py() or ()) if old else ():
-                    if start >= at:
-                        parts += [old[at:start], mark]
-                    at = max(at, end)
-                rows.append("".join(parts) + old[at:] if parts else old)
-            yield pa.array(rows, pa.string())
-
-    marked = F.size(spans) > 0
-    return F.when(marked, clean(F.when(marked, text), spans["start"], spans["end"])).otherwise(text)
-
+    def clean(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([redact(t, find_secrets(t)) for t in (text.as_py() for text in texts)], pa.string())
 
-def without_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret in the text replaced by a mark; rows and columns stay."""
-    name = free_name(docs, "spans")
-    marked = docs.withColumn(name, secret_spans(F.col(text_col)))
-    return marked.withColumn(text_col, redact(F.col(text_col), F.col(name))).drop(name)
+    return docs.withColumn(text_col, clean(F.col(text_col)))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
