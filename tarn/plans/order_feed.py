@@ -76,19 +76,31 @@ FROM once WINDOW w AS (PARTITION BY book_id ORDER BY row_time)
 def order_lines_priced(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Order lines with the book price in force when the order was placed.
 
-    Each change holds from its own time to the next, so a line meets one
-    change at most and the join can split a best seller over several tasks.
+    Lines and changes of a book are sorted together day by day, so the work
+    doesn't grow with the number of changes that a line could meet, and a best
+    seller is split over many tasks.  Each day opens with the book's last
+    change of the days before.
     """
-    changes = change_history(read_table(spark, sf_dir, "book_changes"))
-    until = F.lead("row_time").over(Window.partitionBy("book_id").orderBy("row_time"))
-    price = F.when(F.col("row_status") != "DELETE", F.col("price"))
-    prices = changes.select(F.col("book_id").alias("changed_book"), F.col("row_time").alias("changed_at"), until.alias("until"), price.alias("price"))
+    price = F.when(F.col("row_status") != "DELETE", F.col("price")).alias("price")
+    history = change_history(read_table(spark, sf_dir, "book_changes")).where("book_id is not null and row_time is not null")
+    changes = history.select("book_id", F.unix_date(F.to_date("row_time")).alias("day"), F.col("row_time").alias("time"), F.struct(price, F.col("row_time").alias("changed_at")).alias("change"))
     lines = read_table(spark, sf_dir, "book_orders").select(
         "order_id", epoch_to_timestamp("order_timestamp").alias("order_time"), F.explode("books").alias("line")
     ).select("order_id", "order_time", "line.book_id", "line.quantity", "line.subtotal")
-    in_force = (F.col("order_time") >= F.col("changed_at")) & (F.col("until").isNull() | (F.col("order_time") < F.col("until")))
-    priced = lines.join(prices, (F.col("book_id") == F.col("changed_book")) & in_force, "left")
-    return priced.select("order_id", "order_time", "book_id", "quantity", "subtotal", "price", "changed_at")
+    datable = F.col("book_id").isNotNull() & F.col("order_time").isNotNull()
+    dated = lines.where(datable).select("book_id", F.unix_date(F.to_date("order_time")).alias("day"), F.col("order_time").alias("time"), F.struct("order_id", "quantity", "subtotal").alias("line"))
+
+    days = dated.select("book_id", "day").distinct().withColumn("change", F.lit(None).cast(changes.schema["change"].dataType))
+    last = changes.groupBy("book_id", "day").agg(F.max_by("change", "time").alias("change"))
+    ends = days.union(last).groupBy("book_id", "day").agg(F.first("change", ignorenulls=True).alias("change"))
+    before = Window.partitionBy("book_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    opening = ends.withColumn("change", F.last("change", ignorenulls=True).over(before)).where("change is not null")
+
+    events = dated.unionByName(changes, allowMissingColumns=True).unionByName(opening, allowMissingColumns=True)
+    so_far = Window.partitionBy("book_id", "day").orderBy("time", F.col("line").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    priced = events.withColumn("change", F.last("change", ignorenulls=True).over(so_far)).where("line is not null")
+    undated = lines.where(~datable).withColumns({"price": F.lit(None).cast("double"), "changed_at": F.lit(None).cast("timestamp")})
+    return priced.select("line.order_id", F.col("time").alias("order_time"), "book_id", "line.quantity", "line.subtotal", "change.price", "change.changed_at").union(undated)
 
 
 ORDER_LINES_PRICED_SQL = """
