@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators import influence, intervals, phases, sequences
 from tarn.plans import operations, order_patterns
-from tarn.session import read_table
+from tarn.session import read_table, saved
 from tests.oracle import assert_matches
 
 JOBS = [(operations.operation_overlaps, operations.OPERATION_OVERLAPS_SQL), (order_patterns.customer_reorder_gap, order_patterns.CUSTOMER_REORDER_GAP_SQL)]
@@ -143,3 +143,13 @@ def test_forecast_beats_the_last_period(spark, data_root, scale):
     assert all(0 <= r.forecast < float("inf") for r in rows.values())
     error = sum(abs(r.forecast - r.copies) for r in rows.values())
     assert error < sum(abs(before[b] - recent[b]) for b in recent), (error, scale)
+
+
+def test_influence_of_a_pair_apart_takes_few_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(influence, "saved", lambda df, label: steps.append(label) or saved(df, label))
+    hub = [("a", f"b{i}", 100) for i in range(20)]
+    found = influence.influence(spark.createDataFrame([*hub, ("x", "y", 1)], "a string, b string, weight long")).collect()
+    assert steps.count("influence") <= 30
+    pair = {r.node: r.influence for r in found if r.node in "xy"}
+    assert all(abs(share * len(found) - 1) < 0.001 for share in pair.values()) and len(pair) == 2
