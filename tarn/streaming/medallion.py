@@ -49,12 +49,16 @@ def utc_day(ts: Column | str) -> Column:
 
 
 def customer_names(customers: DataFrame, with_country: bool = False) -> DataFrame:
-    """``customer_id``, ``f_name``, ``l_name`` (and ``country``) from profile JSON."""
+    """``customer_id``, ``f_name``, ``l_name`` (and ``country``) from profile JSON.
+
+    Joins hash these few columns instead of sorting both sides, so the orders
+    of a customer who places very many of them needn't fit into memory.
+    """
     p = parse_profile("profile")
     cols = [F.col("customer_id"), p["first_name"].alias("f_name"), p["last_name"].alias("l_name")]
     if with_country:
         cols.append(p["address"]["country"].alias("country"))
-    return customers.select(*cols)
+    return customers.select(*cols).hint("shuffle_hash")
 
 
 def enrich_silver(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -237,3 +237,12 @@ def test_silver_stream_equals_batch_across_restarts(spark, tmp_dir):
     days = [(r.customer_id, r.f_name, r.order_date and int(r.order_date.timestamp()), r.books_counts) for r in gold.read().collect()]
     # the late order 8 adds to the first day
     assert sorted(days, key=repr) == [("C1", "Ana", 0, 9), ("C2", None, 86400, 1), ("C3", None, None, 1)]
+
+
+def test_orders_of_a_frequent_customer_are_not_sorted(spark):
+    from tarn.streaming.medallion import clean_orders, enrich_silver
+
+    orders = spark.createDataFrame([("1", 5, "C1", 1, [], "01.json")], ORDERS_SCHEMA)
+    customers = spark.createDataFrame([("C1", None)], "customer_id string, profile string")
+    for joined in (enrich_silver(orders, customers), clean_orders(orders, customers)):
+        assert "ShuffledHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
