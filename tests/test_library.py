@@ -10,6 +10,7 @@ from tarn.operators.cdc import apply_changes
 from tarn.operators.merge import MergeConflictError, merge
 from tarn.operators.quality import Expectation, ExpectationFailed, expect
 from tarn.operators.versioned import RETENTION_CHECK_CONF, RetentionCheckError, VersionError, VersionedTable
+from tarn.sources import files
 from tarn.sources.copy_into import copy_new_files
 from tarn.streaming.ingest import ingest_folder
 from tarn.streaming.medallion import ORDERS_SCHEMA
@@ -239,6 +240,16 @@ def test_silver_stream_equals_batch_across_restarts(spark, tmp_dir):
     assert sorted(days, key=repr) == [("C1", "Ana", 0, 9), ("C2", None, 86400, 1), ("C3", None, None, 1)]
 
 
+def test_large_files_are_read_one_after_another(spark, tmp_dir, monkeypatch):
+    for name in range(8):
+        with open(f"{tmp_dir}/{name}.bin", "wb") as f:
+            f.write(bytes([name]) * 2_000_000)
+    monkeypatch.setattr(files, "ROW_COPIES", 10**6)  # as if a file filled the memory
+    found = files.read_binary_files(spark, tmp_dir)
+    assert found.rdd.getNumPartitions() == 1
+    assert sorted(bytes(r.content[:1]) for r in found.collect()) == [bytes([name]) for name in range(8)]
+
+
 def test_orders_of_a_frequent_customer_are_not_sorted(spark):
     from tarn.streaming.medallion import clean_orders, enrich_silver
 
