@@ -54,11 +54,12 @@ def customer_names(customers: DataFrame, with_country: bool = False) -> DataFram
     Joins hash these few columns instead of sorting both sides, so the orders
     of a customer who places very many of them needn't fit into memory.
     """
-    p = parse_profile("profile")
-    cols = [F.col("customer_id"), p["first_name"].alias("f_name"), p["last_name"].alias("l_name")]
+    names = [F.col("profile.first_name").alias("f_name"), F.col("profile.last_name").alias("l_name")]
     if with_country:
-        cols.append(p["address"]["country"].alias("country"))
-    return customers.select(*cols).hint("shuffle_hash")
+        names.append(F.col("profile.address.country").alias("country"))
+    # A column of its own, so that each profile is parsed once and not for every name.
+    parsed = customers.select("customer_id", parse_profile("profile").alias("profile"))
+    return parsed.select("customer_id", *names).hint("shuffle_hash")
 
 
 def enrich_silver(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Cases that once lost data: odd folder names, later columns, rewrites of change tables, empty batches."""
 
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from tarn.operators.merge import merge
 from tarn.operators.versioned import VersionedTable
 from tarn.streaming.ingest import SchemaChangeError, ingest_folder
 from tarn.streaming.live_tables import BookstoreLiveTables, Source
+from tarn.streaming.medallion import customer_names
 
 
 def people(spark, rows):
@@ -45,6 +47,25 @@ def test_later_columns_and_types(spark, tmp_path):
     assert spark.read.parquet(target).count() == 2
 
 
+def test_columns_are_inferred_from_each_file_once(spark, tmp_path):
+    source, target, checkpoint = tmp_path / "in", f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    write_lines(source, "1.json", {"price": 10})
+    ingest_folder(spark, str(source), target, checkpoint)
+    first = (source / "1.json").stat()
+    write_lines(source, "1.json", {"price": "text"})  # would be refused if it were read again
+    os.utime(source / "1.json", ns=(first.st_atime_ns, first.st_mtime_ns))
+    for name in ("2 [a].json", "3{b}*%20.json"):
+        write_lines(source, name, {"price": 11, name[0]: 2})
+        assert ingest_folder(spark, str(source), target, checkpoint) == 1
+    assert set(spark.read.option("mergeSchema", "true").parquet(target).columns) == {"price", "2", "3"}
+
+
+def test_profiles_are_parsed_once_for_all_names(spark):
+    customers = spark.createDataFrame([("C1", "{}")], "customer_id string, profile string")
+    plan = customer_names(customers, with_country=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("size(from_json") == 1
+
+
 def test_rows_are_counted_over_all_batches(spark, tmp_path):
     for n in range(3):
         write_lines(tmp_path / "in", f"{n}.json", {"n": n})
